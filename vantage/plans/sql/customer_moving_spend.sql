@@ -1,0 +1,7 @@
+-- Each order's moving average of its customer's last three order totals.
+SELECT o_orderkey,
+       o_custkey,
+       CAST(ROW_NUMBER() OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey) AS INT) AS order_seq,
+       AVG(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey
+                               ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
+FROM orders
