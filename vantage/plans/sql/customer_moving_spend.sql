@@ -1,7 +1,8 @@
 -- Each order's moving average of its customer's last three order totals.
+-- Orders without a date sort after the dated ones.
 SELECT o_orderkey,
        o_custkey,
-       CAST(ROW_NUMBER() OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey) AS INT) AS order_seq,
-       AVG(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey
+       CAST(ROW_NUMBER() OVER (PARTITION BY o_custkey ORDER BY o_orderdate NULLS LAST, o_orderkey) AS INT) AS order_seq,
+       AVG(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate NULLS LAST, o_orderkey
                                ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
 FROM orders

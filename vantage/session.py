@@ -8,21 +8,31 @@ can reach, so no job ever depends on a machine-local temporary folder.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``."""
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    A cluster session must name one. A local-mode session without one (a
+    single machine, where every task sees the same disk) gets a fresh
+    temporary folder, set on the session so later calls agree.
+    """
+    sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the driver and every executor"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "the driver and every executor"
+            )
+        base = tempfile.mkdtemp(prefix="vantage-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 

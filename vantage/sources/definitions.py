@@ -54,7 +54,7 @@ def with_folder_parts(files: DataFrame) -> DataFrame:
     )
 
 
-def _kind(folder: F.Column, file: F.Column) -> F.Column:
+def file_kind(folder: F.Column, file: F.Column) -> F.Column:
     return (
         F.when(file == CONFIG_FILE, F.lit("config"))
         .when(file == F.concat(folder, F.lit(".hql")), F.lit("query"))
@@ -70,7 +70,7 @@ def folder_files(files: DataFrame) -> DataFrame:
     starts with ``_`` are kept here, flagged by ``hidden``.
     """
     parts = with_folder_parts(files).filter(F.col("depth") >= 2)
-    kind = _kind(F.col("folder"), F.col("file"))
+    kind = file_kind(F.col("folder"), F.col("file"))
     parts = parts.withColumn("kind", kind)
     aggs = []
     for k in ("config", "query", "ddl"):
