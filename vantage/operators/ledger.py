@@ -26,7 +26,10 @@ from vantage.functions.status import canonical_status, is_pending, is_processing
 
 ACTIONS = ("changed", "started", "done")
 MARKER_RE = r"^(.*/)notifications/([^/]+)/_SUCCESS$"
-EMPTY_RUNS = F.array().cast("array<string>")
+
+
+def _no_runs() -> Column:
+    return F.array().cast("array<string>")
 
 
 def typed_ledger(ledger: DataFrame, key: str = "insight", status: str = "status") -> DataFrame:
@@ -95,7 +98,7 @@ def combine_state(start: DataFrame, summary: DataFrame, runs: DataFrame) -> Data
         F.coalesce(F.col("pending_last.value"), F.col("pending"), F.lit(False)).alias("pending"),
         F.coalesce(F.col("processing_last.value"), F.col("processing"), F.lit(False)).alias("processing"),
         F.array_distinct(
-            F.concat(F.coalesce(F.col("run_ids"), EMPTY_RUNS), F.coalesce(F.col("new_runs"), EMPTY_RUNS))
+            F.concat(F.coalesce(F.col("run_ids"), _no_runs()), F.coalesce(F.col("new_runs"), _no_runs()))
         ).alias("run_ids"),
         F.col("last_event"),
     )
@@ -118,7 +121,7 @@ def mark_pending(typed: DataFrame, names: DataFrame) -> DataFrame:
         "insight",
         F.coalesce(F.col("_mark"), F.col("pending"), F.lit(False)).alias("pending"),
         F.coalesce(F.col("processing"), F.lit(False)).alias("processing"),
-        F.coalesce(F.col("run_ids"), EMPTY_RUNS).alias("run_ids"),
+        F.coalesce(F.col("run_ids"), _no_runs()).alias("run_ids"),
     )
 
 
