@@ -12,41 +12,68 @@ from vantage.functions.decimals import exact_decimal, width_of
 INT32_MIN, INT32_MAX = -2147483648, 2147483647
 
 
-def _decimal_tree(col: Column, dt: DataType, precision: int, scale: int) -> tuple[Column, Column, DataType]:
-    """(converted column, rejected flag, new type) for any nesting of arrays
-    and structs; floats and doubles become exact decimals."""
+def _converted(col: Column, dt: DataType, precision: int, scale: int) -> tuple[Column, DataType]:
+    """Column with every float and double, at any depth, as an exact decimal."""
     width = width_of(dt)
     if width:
-        dec = exact_decimal(col, width, precision, scale)
-        return dec, col.isNotNull() & dec.isNull(), DecimalType(precision, scale)
+        return exact_decimal(col, width, precision, scale), DecimalType(precision, scale)
     if isinstance(dt, ArrayType):
-        conv = F.transform(col, lambda e: _decimal_tree(e, dt.elementType, precision, scale)[0])
-        bad = F.exists(col, lambda e: _decimal_tree(e, dt.elementType, precision, scale)[1])
-        _, _, et = _decimal_tree(F.lit(None), dt.elementType, precision, scale)
-        return conv, F.coalesce(bad, F.lit(False)), ArrayType(et, True)
+        _, et = _converted(F.lit(None).cast(dt.elementType), dt.elementType, precision, scale)
+        return F.transform(col, lambda e: _converted(e, dt.elementType, precision, scale)[0]), ArrayType(et, True)
     if isinstance(dt, StructType):
-        parts = [_decimal_tree(col[f.name], f.dataType, precision, scale) for f in dt.fields]
-        conv = F.when(col.isNotNull(), F.struct(*[p[0].alias(f.name) for p, f in zip(parts, dt.fields)]))
-        bad = F.lit(False)
-        for p in parts:
-            bad = bad | F.coalesce(p[1], F.lit(False))
-        return conv, bad, StructType([StructField(f.name, p[2], True) for p, f in zip(parts, dt.fields)])
-    return col, F.lit(False), dt
+        parts = [(f, *_converted(col[f.name], f.dataType, precision, scale)) for f in dt.fields]
+        conv = F.when(col.isNotNull(), F.struct(*[c.alias(f.name) for f, c, _ in parts]))
+        return conv, StructType([StructField(f.name, t, True) for f, _, t in parts])
+    return col, dt
+
+
+def _lost(orig: Column, conv: Column, dt: DataType) -> Column:
+    """True where a non-null floating value has no exact decimal."""
+    if width_of(dt):
+        return orig.isNotNull() & conv.isNull()
+    if isinstance(dt, ArrayType):
+        return F.coalesce(
+            F.exists(F.zip_with(orig, conv, lambda o, c: _lost(o, c, dt.elementType).alias("x")), lambda b: b),
+            F.lit(False),
+        )
+    if isinstance(dt, StructType):
+        out = F.lit(False)
+        for f in dt.fields:
+            out = out | F.coalesce(_lost(orig[f.name], conv[f.name], f.dataType), F.lit(False))
+        return out
+    return F.lit(False)
+
+
+def _has_floating(dt: DataType) -> bool:
+    if width_of(dt):
+        return True
+    if isinstance(dt, ArrayType):
+        return _has_floating(dt.elementType)
+    if isinstance(dt, StructType):
+        return any(_has_floating(f.dataType) for f in dt.fields)
+    return False
 
 
 def exact_decimals(df: DataFrame, precision: int = 38, scale: int = 12) -> DataFrame:
     """Every float and double, at any depth, becomes the decimal of its shortest
     printed form; ``rejected`` is true when a value is NaN, infinite or does not
-    fit ``decimal(precision, scale)`` (it is then null)."""
-    cols, flags = [], []
-    for f in df.schema.fields:
-        conv, bad, _ = _decimal_tree(F.col(f.name), f.dataType, precision, scale)
-        cols.append(conv.alias(f.name))
-        flags.append(F.coalesce(bad, F.lit(False)))
+    fit ``decimal(precision, scale)`` (it is then null).
+
+    The conversion runs once per value in one projection; ``rejected`` then
+    compares each original with its converted value.
+    """
+    floating = [f for f in df.schema.fields if _has_floating(f.dataType)]
+    staged = df.select(
+        "*", *[_converted(F.col(f.name), f.dataType, precision, scale)[0].alias(f"__exact_{f.name}") for f in floating]
+    )
     rejected = F.lit(False)
-    for b in flags:
-        rejected = rejected | b
-    return df.select(*cols, rejected.alias("rejected"))
+    for f in floating:
+        rejected = rejected | _lost(F.col(f.name), F.col(f"__exact_{f.name}"), f.dataType)
+    names = {f.name for f in floating}
+    return staged.select(
+        *[F.col(f"__exact_{c}").alias(c) if c in names else F.col(c) for c in df.columns],
+        rejected.alias("rejected"),
+    )
 
 
 def project_serving_types(df: DataFrame, key: str = "k") -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -209,40 +211,59 @@ def _ready_to_run(spark: SparkSession, files: DataFrame, status: DataFrame, mark
     )
 
 
+# Definitions of one dependency level that are materialised at the same time.
+PARALLEL_DEFINITIONS = 4
+
+
+def _run_one(spark: SparkSession, r: Row, out: str, export_kv: bool) -> tuple[dict, DataFrame | None]:
+    entry = {"name": r["name"], "level": r["level"], "storage": r["storage"], "status": "materialized",
+             "rows": None, "exported_files": None, "error": None}
+    lines = None
+    try:
+        target = f"{out}/results/{r['name']}"
+        tables.materialize_sql(spark, r["query"], ddl_to_schema(r["ddl"]), target)
+        result = tables.scan_table(spark, target, view=r["name"])
+        entry["rows"] = result.count()
+        if r["storage"] == "dynamo" and export_kv:
+            key = r["insight_key"]
+            if key not in result.columns:
+                raise ValueError(f"key column {key!r} is not declared")
+            exp = export.export_bucketed_json(result, key, f"{out}/exports/{r['name']}_json")
+            entry["exported_files"] = len([n for n, _ in session.list_dir(spark, exp) if n.startswith("part-")])
+            lines = export.read_json_lines(spark, exp).select(
+                "*", F.lit(r["name"]).alias("insight_name"), F.lit(key).alias("dynamo_key")
+            )
+    except Exception as exc:
+        entry["status"] = "failed"
+        entry["error"] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
+        lines = None
+    return entry, lines
+
+
 def run_definitions(spark: SparkSession, todo: list[Row], out: str, items_table: str | None = None) -> list[dict]:
-    """Materialise each definition's SELECT into ``<out>/results/<name>``, in
-    level order; export and load those stored as key-value.
+    """Materialise each definition's SELECT into ``<out>/results/<name>``, level
+    by level; export those stored as key-value and load them all at once.
 
     Each result is registered as a view under its name, so a definition can
-    read its upstreams. A failing definition is reported and does not stop
-    the others. The loop runs over definitions, not rows: each SELECT is one
-    distributed Spark job.
+    read its upstreams, which sit on lower levels. Definitions of one level run
+    as concurrent Spark jobs. A failing definition is reported and does not
+    stop the others. The loop runs over definitions, not rows: each SELECT is
+    a distributed Spark job. All exported lines then go through one load, so
+    the key-value table is upserted once, by one job.
     """
-    report = []
-    for r in sorted(todo, key=lambda x: (x["level"], x["name"])):
-        entry = {"name": r["name"], "level": r["level"], "storage": r["storage"], "status": "materialized",
-                 "rows": None, "exported_files": None, "error": None}
-        try:
-            target = f"{out}/results/{r['name']}"
-            tables.materialize_sql(spark, r["query"], ddl_to_schema(r["ddl"]), target)
-            result = tables.scan_table(spark, target, view=r["name"])
-            entry["rows"] = result.count()
-            if r["storage"] == "dynamo" and items_table is not None:
-                key = r["insight_key"]
-                if key not in result.columns:
-                    raise ValueError(f"key column {key!r} is not declared")
-                exp = export.export_bucketed_json(result, key, f"{out}/exports/{r['name']}_json")
-                lines = export.read_json_lines(spark, exp).select(
-                    "*", F.lit(r["name"]).alias("insight_name"), F.lit(key).alias("dynamo_key")
-                )
-                entry["exported_files"] = lines.select("input_file").distinct().count()
-                classified = export.classify_lines(lines, F.col("dynamo_key"))
-                load_classified(spark, classified, lines.select("insight_name").limit(1), items_table,
-                                f"{out}/loads/{r['name']}")
-        except Exception as exc:
-            entry["status"] = "failed"
-            entry["error"] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
-        report.append(entry)
+    report, exported = [], []
+    levels = sorted({r["level"] for r in todo})
+    with ThreadPoolExecutor(max_workers=PARALLEL_DEFINITIONS) as pool:
+        for level in levels:
+            batch = sorted((r for r in todo if r["level"] == level), key=lambda x: x["name"])
+            for entry, lines in pool.map(lambda r: _run_one(spark, r, out, items_table is not None), batch):
+                report.append(entry)
+                if lines is not None:
+                    exported.append(lines)
+    if exported and items_table is not None:
+        lines = reduce(DataFrame.unionByName, exported)
+        classified = export.classify_lines(lines, F.col("dynamo_key"))
+        load_classified(spark, classified, lines.select("insight_name").distinct(), items_table, f"{out}/load")
     return report
 
 
