@@ -122,6 +122,23 @@ def serving_type_map(bundles: DataFrame, configs: DataFrame | None = None) -> Da
     )
 
 
+def type_definitions(types: DataFrame) -> DataFrame:
+    """One serving type definition per definition, from ``serving_type_map``:
+    ``type NAME { col: Type ... }`` with the columns in declared order. Columns
+    without a served type are left out (``serving_schema_errors`` names them)."""
+    fields = F.sort_array(
+        F.collect_list(
+            F.when(F.col("served_type").isNotNull(),
+                   F.struct("position", F.concat_ws(": ", "column_name", "served_type").alias("field")))
+        )
+    )
+    return types.groupBy("name").agg(fields.alias("fields")).select(
+        "name",
+        F.concat(F.lit("type "), F.col("name"), F.lit(" { "),
+                 F.array_join(F.transform("fields", lambda x: x["field"]), " "), F.lit(" }")).alias("definition"),
+    )
+
+
 def serving_schema_errors(bundles: DataFrame) -> DataFrame:
     """Definitions whose declared schema cannot be served.
 

@@ -145,35 +145,43 @@ def has_non_finite(line: Column) -> Column:
     return F.regexp_replace(line, _STRING_LITERAL, '""').rlike("NaN|Infinity")
 
 
+def _once(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    Catalyst pushes filters below a projection by inlining its expressions, so
+    a filter on the outcome of a JSON parse would parse every line again. A
+    generator's outputs cannot be inlined, so the columns are produced by
+    ``inline`` over a one-element array.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def classify_lines(lines: DataFrame, key_field: Column | None = None) -> DataFrame:
     """Add ``outcome`` (short, malformed, parsed); with ``key_field`` also
     ``item_key`` and ``reason`` (null for storable lines).
 
-    A repeated field keeps its last value, as JSON readers commonly do.
+    Each line is parsed once. A repeated field keeps its last value, as JSON
+    readers commonly do.
     """
-    parsed = parse_line(F.col("line"))
-    out = lines.withColumn("_m", F.when(F.length("line") >= MIN_LINE_CHARS, parsed)).withColumn(
-        "outcome", line_outcome(F.col("line"), F.col("_m"))
-    )
+    line = F.col("line")
+    parsed = _once(lines, _m=F.when(F.length(line) >= MIN_LINE_CHARS, parse_line(line)))
+    outcome = line_outcome(line, F.col("_m"))
     if key_field is None:
-        return out.drop("_m")
+        return _once(parsed, outcome=outcome).drop("_m")
     entries = F.filter(F.map_entries(F.col("_m")), lambda e: e["key"] == key_field)
-    out = out.withColumn("_n", F.size(entries)).withColumn("_kv", F.try_element_at(entries, F.lit(-1))["value"])
-    kv = F.col("_kv")
-    ktype = F.call_function("schema_of_variant", kv)
+    kv = F.try_element_at(entries, F.lit(-1))["value"]
     key_text = F.call_function("try_variant_get", kv, F.lit("$"), F.lit("string"))
     reason = (
-        F.when(F.col("_n") == 0, F.lit("missing_key"))
+        F.when(F.size(entries) == 0, F.lit("missing_key"))
         .when(F.call_function("is_variant_null", kv), F.lit("null_key"))
-        .when(ktype != "STRING", F.lit("key_not_string"))
+        .when(F.call_function("schema_of_variant", kv) != "STRING", F.lit("key_not_string"))
         .when(key_text.rlike(_BLANK), F.lit("blank_key"))
-        .when(has_non_finite(F.col("line")), F.lit("not_decimal"))
-    )
-    return (
-        out.withColumn("reason", F.when(F.col("outcome") == "parsed", reason))
-        .withColumn("item_key", F.when((F.col("outcome") == "parsed") & F.col("reason").isNull(), key_text))
-        .drop("_m", "_n", "_kv")
+        .when(has_non_finite(line), F.lit("not_decimal"))
     )
+    keyed = _once(parsed, outcome=outcome, reason=F.when(outcome == "parsed", reason), _key=key_text)
+    return keyed.withColumn(
+        "item_key", F.when((F.col("outcome") == "parsed") & F.col("reason").isNull(), F.col("_key"))
+    ).drop("_m", "_key")
 
 
 def classified_announced(lines: DataFrame, events: DataFrame) -> DataFrame:
@@ -232,18 +240,29 @@ def delete_by_key(base: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 def quality_summary(classified: DataFrame, events: DataFrame) -> DataFrame:
     """Per announced insight: lines, short, malformed, rejected, superseded
-    and stored; the counts add up to ``lines``."""
-    c = classified
-    counts = c.groupBy("insight_name").agg(
-        F.count("*").alias("lines"),
+    and stored; the counts add up to ``lines``.
+
+    One pass over the lines: counts per (insight, item key), where every line
+    that is not stored has a null key, then per insight. Both aggregations
+    combine map-side.
+    """
+    per_key = classified.groupBy("insight_name", "item_key").agg(
+        F.count("*").alias("n"),
         F.count(F.when(F.col("outcome") == "short", 1)).alias("short"),
         F.count(F.when(F.col("outcome") == "malformed", 1)).alias("malformed"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-        F.count(F.when(F.col("item_key").isNotNull(), 1)).alias("_accepted"),
     )
-    stored = latest_items(c).groupBy("insight_name").agg(F.count("*").alias("stored"))
+    counts = per_key.groupBy("insight_name").agg(
+        F.sum("n").alias("lines"),
+        F.sum("short").alias("short"),
+        F.sum("malformed").alias("malformed"),
+        F.sum("rejected").alias("rejected"),
+        F.sum(F.when(F.col("item_key").isNotNull(), F.col("n"))).alias("_accepted"),
+        F.count("item_key").alias("stored"),
+    )
     names = events.select("insight_name").distinct()
-    j = names.join(counts, "insight_name", "left").join(stored, "insight_name", "left")
+    j = names.join(counts, "insight_name", "left")
+
     def z(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
 

@@ -324,6 +324,83 @@ FROM answers WHERE insight_name IS NOT NULL GROUP BY insight_name
 """
 
 
+# Configs of complete bundles, and the dependency graph of active ones.
+_CONFIGS = _BUNDLES + """
+, configs AS (
+  SELECT name, cfg,
+         coalesce(CAST(json_extract_string(cfg, '$.depends_on[*]') AS VARCHAR[]), []::VARCHAR[]) AS depends_on,
+         coalesce(lower(cfg->>'$.regenerate') = 'all' AND json_exists(cfg, '$.depends_on'), false) AS regenerate_all
+  FROM parsed WHERE cfg IS NOT NULL
+), edges AS (
+  SELECT DISTINCT c.name, u.upstream
+  FROM configs c JOIN active a ON a.name = c.name, unnest(c.depends_on) AS u(upstream)
+  WHERE u.upstream IS NOT NULL
+), done AS (
+  SELECT DISTINCT regexp_extract(path, '^(.*/)notifications/([^/]+)/_SUCCESS$', 2) AS name
+  FROM completion_markers WHERE regexp_matches(path, '^(.*/)notifications/([^/]+)/_SUCCESS$')
+), pending AS (
+  SELECT insight FROM status_ledger WHERE contains(status, 'PENDING')
+), additions AS (
+  SELECT DISTINCT u.upstream AS insight
+  FROM configs c JOIN pending p ON p.insight = c.name, unnest(c.depends_on) AS u(upstream)
+  WHERE c.regenerate_all AND u.upstream IS NOT NULL AND u.upstream NOT IN (SELECT insight FROM pending)
+), listed AS (
+  SELECT insight, 'pending' AS reason FROM pending UNION ALL SELECT insight, 'regenerate' FROM additions
+)
+"""
+
+DEPENDENCY_EDGES = _CONFIGS + """
+SELECT e.name, e.upstream, e.upstream IN (SELECT name FROM active) AS upstream_defined FROM edges e
+"""
+
+MISSING_UPSTREAMS = _CONFIGS + """
+SELECT upstream, count(DISTINCT name) AS dependants FROM edges
+WHERE upstream NOT IN (SELECT name FROM active) GROUP BY upstream
+"""
+
+UPSTREAM_READINESS = _CONFIGS + """
+, miss AS (
+  SELECT e.name, list_sort(list(e.upstream)) AS missing FROM edges e
+  WHERE e.upstream NOT IN (SELECT name FROM done) GROUP BY e.name
+)
+SELECT a.name, m.missing IS NULL AS ready, coalesce(m.missing, []::VARCHAR[]) AS missing
+FROM active a LEFT JOIN miss m USING (name)
+"""
+
+REGENERATION_ADDITIONS = _CONFIGS + "SELECT insight FROM additions"
+
+BUILD_EXECUTION_LIST = _CONFIGS + """
+SELECT insight, reason, insight IN (SELECT name FROM done) AS had_marker FROM listed
+"""
+
+CLEAR_COMPLETION_MARKERS = _CONFIGS + """
+SELECT path, written_at, size FROM completion_markers
+WHERE NOT (regexp_matches(path, '^(.*/)notifications/([^/]+)/_SUCCESS$')
+           AND regexp_extract(path, '^(.*/)notifications/([^/]+)/_SUCCESS$', 2) IN (SELECT insight FROM listed))
+"""
+
+ORPHAN_LEDGER_ENTRIES = """
+WITH folders AS (
+  SELECT DISTINCT string_split(regexp_extract(path, '^.*?/input/(.*)$', 1), '/')[1] AS name
+  FROM definition_files WHERE len(string_split(regexp_extract(path, '^.*?/input/(.*)$', 1), '/')) >= 2
+)
+SELECT insight, status FROM status_ledger WHERE insight IN (SELECT name FROM folders)
+"""
+
+CHANGE_DETECTION_PASS = _BUNDLES + _TYPED.replace("WITH tok AS", ", tok AS", 1) + """
+, changed AS (
+  SELECT f.insight_name FROM fingerprints f
+  WHERE NOT EXISTS (SELECT 1 FROM vault_fingerprints v
+                    WHERE v.insight_name = f.insight_name AND v.version = f.version AND v.csum = f.csum)
+)
+SELECT coalesce(t.insight, c.insight_name) AS insight,
+       c.insight_name IS NOT NULL OR coalesce(t.pending, false) AS pending,
+       coalesce(t.processing, false) AS processing,
+       coalesce(t.run_ids, []::VARCHAR[]) AS run_ids
+FROM typed t FULL OUTER JOIN changed c ON t.insight = c.insight_name
+"""
+
+
 def all_check_sql() -> dict[str, str]:
     """Query name to its DuckDB SQL."""
     return {
@@ -363,4 +440,12 @@ def all_check_sql() -> dict[str, str]:
         "serve_lookup_requests": SERVE_LOOKUP_REQUESTS,
         "stream_lookups": STREAM_LOOKUPS,
         "lookup_hit_rate": LOOKUP_HIT_RATE,
+        "dependency_edges": DEPENDENCY_EDGES,
+        "missing_upstreams": MISSING_UPSTREAMS,
+        "upstream_readiness": UPSTREAM_READINESS,
+        "regeneration_additions": REGENERATION_ADDITIONS,
+        "build_execution_list": BUILD_EXECUTION_LIST,
+        "clear_completion_markers": CLEAR_COMPLETION_MARKERS,
+        "orphan_ledger_entries": ORPHAN_LEDGER_ENTRIES,
+        "change_detection_pass": CHANGE_DETECTION_PASS,
     }

@@ -86,8 +86,12 @@ def ddl_columns(spark: SparkSession, d: str) -> DataFrame:
 
 
 def serving_type_map(spark: SparkSession, d: str) -> DataFrame:
-    """Served type of every declared column, the key marked non-null."""
-    return definitions.serving_type_map(_bundles(spark, d))
+    """Served type of every declared column, the key marked non-null; one type
+    definition per definition is published as a table."""
+    types = definitions.serving_type_map(_bundles(spark, d))
+    run = session.new_run_dir(spark, "serving_type_map")
+    tables.write_version(definitions.type_definitions(types), f"{run}/type_definitions")
+    return types
 
 
 def serving_schema_errors(spark: SparkSession, d: str) -> DataFrame:
@@ -310,9 +314,9 @@ def scan_result_table(spark: SparkSession, d: str) -> DataFrame:
     run = session.new_run_dir(spark, "scan_result_table")
     target = f"{run}/revenue_by_nation"
     tables.materialize_sql(spark, saved.saved_sql("revenue_by_nation"), saved.REVENUE_BY_NATION_DDL, target)
-    tables.scan_table(spark, target, view="revenue_by_nation_result")
-    tables.scan_table(spark, target, view="revenue_by_nation_result")
-    return spark.table("revenue_by_nation_result")
+    tables.scan_table(spark, target, view="revenue_by_nation")
+    tables.scan_table(spark, target, view="revenue_by_nation")
+    return spark.table("revenue_by_nation")
 
 
 # ------------------------------------------------------ result serving --
@@ -361,7 +365,8 @@ def export_insight_json(spark: SparkSession, d: str) -> DataFrame:
     rows = _rows(spark, d)
     run = session.new_run_dir(spark, "export_insight_json")
     target = f"{run}/insight_rows_json"
-    path = export.export_bucketed_json(rows, "k", target)
+    previous = export.export_bucketed_json(rows, "k", target)
+    path = export.export_bucketed_json(rows, "k", target, previous=(previous,))
     return export.read_export(spark, path, rows.schema)
 
 
