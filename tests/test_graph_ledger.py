@@ -109,3 +109,29 @@ def test_clear_markers_keeps_other_objects(spark):
     kept = sorted(r.path for r in ledger.clear_markers(m, names).collect())
     assert kept == ["s3a://r/notifications/a/_SUCCESS.tmp", "s3a://r/notifications/b/",
                     "s3a://r/notifications/b/_SUCCESS"]
+
+
+def test_running_mean_with_hot_and_null_keys(spark):
+    from pyspark.sql import functions as F
+
+    from vantage.operators.windows import running_mean
+
+    # Made-up orders: key 1 holds most rows, key None is its own key, and
+    # values and dates have nulls.
+    rows = [(i, 1 if i % 4 else (None if i % 8 == 0 else 2), None if i % 5 == 0 else float(i), i % 7) for i in range(60)]
+    df = spark.createDataFrame(rows, "id bigint, k bigint, v double, d int")
+    got = running_mean(df, "k", [F.col("d").asc(), F.col("id").asc()], "v", frame=3, partitions=5)
+    by_key: dict = {}
+    for i, k, v, d in rows:
+        by_key.setdefault(k, []).append((d, i, v))
+    want = {}
+    for k, items in by_key.items():
+        items.sort()
+        for pos, (d, i, v) in enumerate(items):
+            window = [x[2] for x in items[max(0, pos - 2):pos + 1] if x[2] is not None]
+            want[i] = (pos + 1, sum(window) / len(window) if window else None)
+    def rounded(pair):
+        seq, mean = pair
+        return seq, None if mean is None else round(mean, 9)
+
+    assert {r.id: rounded((r.seq, r.running_mean)) for r in got.collect()} == {i: rounded(p) for i, p in want.items()}

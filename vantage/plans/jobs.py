@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage import session
-from vantage.operators import changes, definitions, export, graph, ledger, lookup, serving, sketches, tables
+from vantage.operators import changes, definitions, export, graph, ledger, lookup, serving, sketches, tables, windows
 from vantage.plans import saved
 from vantage.sources import definitions as defsrc
 from vantage.sources.tables import WAREHOUSE_TABLES, read_table, register_tables
@@ -282,8 +282,20 @@ def late_shipment_share(spark: SparkSession, d: str) -> DataFrame:
 
 
 def customer_moving_spend(spark: SparkSession, d: str) -> DataFrame:
-    """Moving average of each customer's last three order totals (framed window)."""
-    return _materialize(spark, d, "customer_moving_spend", saved.CUSTOMER_MOVING_SPEND_DDL)
+    """Moving average of each customer's last three order totals, orders sorted
+    by date (undated last) then key, materialised into its declared table.
+
+    The three-row frame runs on range-partitioned pieces, so a customer with a
+    large share of all orders is spread over many tasks.
+    """
+    orders = read_table(spark, d, "orders")
+    order = [F.col("o_orderdate").asc_nulls_last(), F.col("o_orderkey").asc()]
+    spend = windows.running_mean(orders, "o_custkey", order, "o_totalprice", frame=3).select(
+        "o_orderkey", "o_custkey", F.col("seq").alias("order_seq"), F.col("running_mean").alias("moving_avg")
+    )
+    target = f"{session.new_run_dir(spark, 'customer_moving_spend')}/customer_moving_spend"
+    tables.replace_table(tables.conform_schema(spend, saved.CUSTOMER_MOVING_SPEND_DDL), target)
+    return tables.read_table(spark, target)
 
 
 def lapsed_customers(spark: SparkSession, d: str, year_a: int = 1999, year_b: int = 2000) -> DataFrame:
