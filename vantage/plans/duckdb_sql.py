@@ -25,7 +25,11 @@ WITH f AS (
   SELECT * FROM bundles WHERE config IS NOT NULL AND query IS NOT NULL AND ddl IS NOT NULL
 ), parsed AS (
   SELECT *, CASE WHEN NOT starts_with(hex(config), 'EFBBBF') AND json_valid(try(decode(config)))
-                  AND json_type(try(decode(config))) = 'OBJECT' THEN try(decode(config)) END AS cfg
+                  AND json_type(try(decode(config))) = 'OBJECT'
+                  -- strict JSON: no comma before a closing bracket outside strings
+                  AND NOT regexp_matches(regexp_replace(try(decode(config)), '"([^"\\\\]|\\\\.)*"', '""', 'g'),
+                                         ',\\s*[}\\]]')
+             THEN try(decode(config)) END AS cfg
   FROM complete
 ), active AS (
   SELECT * FROM parsed
@@ -401,6 +405,141 @@ FROM typed t FULL OUTER JOIN changed c ON t.insight = c.insight_name
 """
 
 
+NORMALIZED_CONFIGS = _BUNDLES + """
+SELECT name,
+       cfg->>'$.run_code' AS run_code,
+       cfg->>'$.version' AS version,
+       CASE WHEN lower(cfg->>'$.type') IN ('athena', 'emr') THEN lower(cfg->>'$.type') ELSE 'athena' END AS type,
+       CASE WHEN cfg->>'$.frequency' IN ('None', 'once', 'hourly', 'daily', 'weekly') THEN cfg->>'$.frequency'
+            ELSE 'None' END AS frequency,
+       CASE WHEN cfg->>'$.storage' IN ('s3', 'dynamo') THEN cfg->>'$.storage' ELSE 's3' END AS storage,
+       CASE WHEN ends_with(cfg->>'$.email', '@corp.example') THEN cfg->>'$.email' ELSE 'insights@corp.example' END AS email,
+       cfg->>'$.insight_key' AS insight_key,
+       coalesce(CAST(json_extract_string(cfg, '$.depends_on[*]') AS VARCHAR[]), []::VARCHAR[]) AS depends_on,
+       coalesce(lower(cfg->>'$.regenerate') = 'all' AND json_exists(cfg, '$.depends_on'), false) AS regenerate_all
+FROM parsed WHERE cfg IS NOT NULL
+"""
+
+CONFIG_FALLBACK_REPORT = _BUNDLES + """
+, checks AS (
+  SELECT name, CASE WHEN cfg IS NULL THEN ['unreadable'] ELSE list_filter([
+      CASE WHEN NOT json_exists(cfg, '$.run_code') THEN 'no_run_code' END,
+      CASE WHEN NOT json_exists(cfg, '$.version') THEN 'no_version' END,
+      CASE WHEN coalesce(lower(cfg->>'$.type') IN ('athena', 'emr'), false) THEN NULL ELSE 'type_default' END,
+      CASE WHEN coalesce(cfg->>'$.frequency' IN ('None', 'once', 'hourly', 'daily', 'weekly'), false) THEN NULL
+           ELSE 'frequency_default' END,
+      CASE WHEN coalesce(cfg->>'$.storage' IN ('s3', 'dynamo'), false) THEN NULL ELSE 'storage_default' END,
+      CASE WHEN coalesce(ends_with(cfg->>'$.email', '@corp.example'), false) THEN NULL ELSE 'email_default' END,
+      CASE WHEN cfg->>'$.storage' = 'dynamo' AND cfg->>'$.insight_key' IS NULL THEN 'key_missing' END,
+      CASE WHEN json_exists(cfg, '$.regenerate') AND NOT json_exists(cfg, '$.depends_on') THEN 'regenerate_ignored' END
+    ], lambda x: x IS NOT NULL) END AS problems
+  FROM parsed
+)
+SELECT name, problems FROM checks WHERE len(problems) > 0
+"""
+
+_COLUMNS = _BUNDLES + r"""
+, lines AS (
+  SELECT name, list_filter(
+           list_transform(string_split(replace(decode(ddl), chr(13) || chr(10), chr(10)), chr(10)),
+                          lambda x: regexp_replace(x, '^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$', '', 'g')),
+           lambda x: x <> '') AS kept
+  FROM complete
+), cols AS (
+  SELECT name, generate_subscripts(kept, 1) AS position, unnest(kept) AS line FROM lines
+), typed AS (
+  SELECT name, CAST(position AS INTEGER) AS position, regexp_extract(line, '^(\S+)', 1) AS column_name,
+         lower(regexp_replace(regexp_replace(trim(regexp_extract(line, '^\S+(.*)$', 1)), ',$', ''), '\s+$', ''))
+           AS column_type
+  FROM cols
+), keys AS (
+  SELECT name, cfg->>'$.insight_key' AS insight_key FROM parsed WHERE cfg IS NOT NULL
+), served AS (
+  SELECT t.*, k.insight_key,
+    CASE
+      WHEN regexp_matches(column_type, '^array\s*<\s*(.+?)\s*>$') THEN
+        CASE regexp_extract(column_type, '^array\s*<\s*(.+?)\s*>$', 1)
+          WHEN 'string' THEN '[String]' WHEN 'smallint' THEN '[Int]' WHEN 'int' THEN '[Int]'
+          WHEN 'bigint' THEN '[Int]' WHEN 'float' THEN '[Float]' WHEN 'double' THEN '[Float]'
+          WHEN 'boolean' THEN '[Boolean]'
+          ELSE CASE WHEN regexp_matches(regexp_extract(column_type, '^array\s*<\s*(.+?)\s*>$', 1),
+                                        '^decimal(\(\s*\d+\s*(,\s*\d+\s*)?\))?$') THEN '[Float]' END
+        END
+      WHEN column_type = 'string' THEN 'String'
+      WHEN column_type IN ('smallint', 'int', 'bigint') THEN 'Int'
+      WHEN column_type IN ('float', 'double') THEN 'Float'
+      WHEN regexp_matches(column_type, '^decimal(\(\s*\d+\s*(,\s*\d+\s*)?\))?$') THEN 'Float'
+      WHEN column_type = 'boolean' THEN 'Boolean'
+    END AS base_type
+  FROM typed t LEFT JOIN keys k USING (name)
+)
+"""
+
+DDL_COLUMNS = _COLUMNS + "SELECT name, position, column_name, column_type FROM typed"
+
+SERVING_TYPE_MAP = _COLUMNS + """
+SELECT name, position, column_name,
+       CASE WHEN column_name = insight_key THEN base_type || '!' ELSE base_type END AS served_type
+FROM served
+"""
+
+SERVING_SCHEMA_ERRORS = _COLUMNS + """
+SELECT name, 'unservable_type' AS problem, arg_min(column_name, position) AS detail
+FROM served WHERE base_type IS NULL GROUP BY name
+UNION ALL
+SELECT p.name, 'key_not_declared', p.cfg->>'$.insight_key'
+FROM parsed p
+WHERE p.cfg IS NOT NULL AND p.cfg->>'$.storage' = 'dynamo'
+  AND NOT EXISTS (SELECT 1 FROM typed t WHERE t.name = p.name AND t.column_name = p.cfg->>'$.insight_key')
+"""
+
+DUPLICATE_QUERIES = _BUNDLES + """
+SELECT list_sort(list(name)) AS names, CAST(count(*) AS INTEGER) AS group_size
+FROM active GROUP BY query, ddl HAVING count(*) >= 2
+"""
+
+# Reachability over the dependency edges, bounded by the number of edges.
+_REACH = _CONFIGS.replace("WITH f AS", "WITH RECURSIVE f AS", 1) + """
+, defined_edges AS (
+  SELECT name, upstream FROM edges WHERE upstream IN (SELECT name FROM active)
+), reach(name, upstream, hops) AS (
+  SELECT name, upstream, 1 FROM edges
+  UNION
+  SELECT r.name, e.upstream, r.hops + 1 FROM reach r JOIN edges e ON e.name = r.upstream
+  WHERE r.hops < (SELECT count(*) FROM edges)
+), dreach(name, upstream, hops) AS (
+  SELECT name, upstream, 1 FROM defined_edges
+  UNION
+  SELECT r.name, e.upstream, r.hops + 1 FROM dreach r JOIN defined_edges e ON e.name = r.upstream
+  WHERE r.hops < (SELECT count(*) FROM defined_edges) + 1
+), on_cycle AS (
+  SELECT DISTINCT name FROM dreach WHERE name = upstream
+), blocked AS (
+  SELECT name FROM on_cycle
+  UNION SELECT r.name FROM dreach r JOIN on_cycle c ON r.upstream = c.name
+)
+"""
+
+TRANSITIVE_UPSTREAMS = _REACH + """
+SELECT name, upstream, CAST(min(hops) AS INTEGER) AS hops FROM reach GROUP BY name, upstream
+"""
+
+DEPENDENCY_CYCLES = _REACH + """
+, mutual AS (
+  SELECT DISTINCT a.name, a.upstream AS other FROM dreach a JOIN dreach b ON a.name = b.upstream AND a.upstream = b.name
+)
+SELECT name, min(other) AS cycle_id, CAST(count(DISTINCT other) AS INTEGER) AS size
+FROM mutual WHERE name IN (SELECT name FROM on_cycle) GROUP BY name
+"""
+
+DEPENDENCY_LEVELS = _REACH + """
+SELECT a.name,
+       CASE WHEN a.name IN (SELECT name FROM blocked) THEN NULL
+            ELSE CAST(coalesce((SELECT max(hops) FROM dreach r WHERE r.name = a.name), 0) AS INTEGER) END AS level
+FROM active a
+"""
+
+
 def all_check_sql() -> dict[str, str]:
     """Query name to its DuckDB SQL."""
     return {
@@ -448,4 +587,13 @@ def all_check_sql() -> dict[str, str]:
         "clear_completion_markers": CLEAR_COMPLETION_MARKERS,
         "orphan_ledger_entries": ORPHAN_LEDGER_ENTRIES,
         "change_detection_pass": CHANGE_DETECTION_PASS,
+        "normalized_configs": NORMALIZED_CONFIGS,
+        "config_fallback_report": CONFIG_FALLBACK_REPORT,
+        "ddl_columns": DDL_COLUMNS,
+        "serving_type_map": SERVING_TYPE_MAP,
+        "serving_schema_errors": SERVING_SCHEMA_ERRORS,
+        "duplicate_queries": DUPLICATE_QUERIES,
+        "transitive_upstreams": TRANSITIVE_UPSTREAMS,
+        "dependency_cycles": DEPENDENCY_CYCLES,
+        "dependency_levels": DEPENDENCY_LEVELS,
     }
