@@ -55,20 +55,6 @@ def definition_fingerprints(bundles: DataFrame) -> DataFrame:
     )
 
 
-# Problem labels of the config report, in report order.
-CONFIG_PROBLEMS = (
-    "unreadable",
-    "no_run_code",
-    "no_version",
-    "type_default",
-    "frequency_default",
-    "storage_default",
-    "email_default",
-    "key_missing",
-    "regenerate_ignored",
-)
-
-
 def config_fallback_report(bundles: DataFrame, org_domain: str = cfg.ORG_EMAIL_DOMAIN) -> DataFrame:
     """Per bundle, which config fields were unreadable, missing or defaulted."""
     b = with_config(bundles)

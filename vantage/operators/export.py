@@ -29,7 +29,6 @@ FALLBACK_BUCKETS = 10
 MIN_LINE_CHARS = 5
 # Timestamps keep all six fraction digits through the export.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-REJECT_REASONS = ("missing_key", "null_key", "key_not_string", "blank_key", "not_decimal")
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _BLANK = rf"(?U)^{WS_CLASS}*$"
 

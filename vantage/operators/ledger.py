@@ -208,3 +208,26 @@ def stuck_runs(events: DataFrame, limit: _dt.timedelta = _dt.timedelta(hours=24)
     return per.filter(open_run & (F.col("started.event_time") < F.lit(cutoff).cast("timestamp_ntz"))).select(
         "insight", F.col("started.run_id").alias("run_id"), F.col("started.event_time").alias("started_at")
     )
+
+
+def run_durations(events: DataFrame) -> DataFrame:
+    """Per (insight, run id): the first ``started`` event, the first ``done``
+    event of that run at or after it, and the seconds between them (null while
+    the run is open). Redelivered events change no minimum."""
+    ev = _action(events).filter(F.col("run_id").isNotNull())
+    act = F.col("_act")
+    starts = ev.filter(act == "started").groupBy("insight", "run_id").agg(
+        F.min(F.struct("event_time", "event_id")).alias("_s")
+    )
+    dones = ev.filter(act == "done").select("insight", "run_id", F.struct("event_time", "event_id").alias("_d"))
+    pairs = starts.join(dones, ["insight", "run_id"], "left").filter(F.col("_d").isNull() | (F.col("_d") >= F.col("_s")))
+    first_done = pairs.groupBy("insight", "run_id", "_s").agg(F.min("_d").alias("_d"))
+    started, finished = F.col("_s.event_time"), F.col("_d.event_time")
+    return first_done.select(
+        "insight",
+        "run_id",
+        started.alias("started_at"),
+        finished.alias("finished_at"),
+        ((F.unix_micros(finished.cast("timestamp")) - F.unix_micros(started.cast("timestamp"))) / F.lit(1e6))
+        .alias("seconds"),
+    )

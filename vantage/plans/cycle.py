@@ -23,9 +23,6 @@ from vantage.plans import jobs
 from vantage.sources import definitions as defsrc
 from vantage.sources.tables import WAREHOUSE_TABLES, read_table, register_tables
 
-TYPED_LEDGER_DDL = "insight string, pending boolean, processing boolean, run_ids array<string>"
-
-
 def _local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

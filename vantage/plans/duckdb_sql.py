@@ -540,6 +540,26 @@ FROM active a
 """
 
 
+RUN_DURATIONS = """
+WITH ev AS (
+  SELECT DISTINCT event_id, insight, lower(action) AS act, run_id, event_time
+  FROM status_events WHERE lower(action) IN ('started', 'done') AND run_id IS NOT NULL
+), s AS (
+  SELECT insight, run_id, event_time, event_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY insight, run_id ORDER BY event_time, event_id) AS rn
+    FROM ev WHERE act = 'started') WHERE rn = 1
+), d AS (
+  SELECT s.insight, s.run_id, min(e.event_time) AS finished_at FROM s JOIN ev e
+    ON e.insight = s.insight AND e.run_id = s.run_id AND e.act = 'done'
+   AND (e.event_time > s.event_time OR (e.event_time = s.event_time AND e.event_id >= s.event_id))
+  GROUP BY s.insight, s.run_id
+)
+SELECT s.insight, s.run_id, s.event_time AS started_at, d.finished_at,
+       (epoch_us(d.finished_at) - epoch_us(s.event_time)) / 1e6 AS seconds
+FROM s LEFT JOIN d USING (insight, run_id)
+"""
+
+
 def all_check_sql() -> dict[str, str]:
     """Query name to its DuckDB SQL."""
     return {
@@ -596,4 +616,5 @@ def all_check_sql() -> dict[str, str]:
         "transitive_upstreams": TRANSITIVE_UPSTREAMS,
         "dependency_cycles": DEPENDENCY_CYCLES,
         "dependency_levels": DEPENDENCY_LEVELS,
+        "run_durations": RUN_DURATIONS,
     }

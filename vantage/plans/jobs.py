@@ -246,6 +246,11 @@ def orphan_ledger_entries(spark: SparkSession, d: str) -> DataFrame:
     return tables.read_table(spark, target)
 
 
+def run_durations(spark: SparkSession, d: str) -> DataFrame:
+    """How long each run took, from its first start to its first finish."""
+    return ledger.run_durations(_events(spark, d))
+
+
 def stuck_processing_runs(spark: SparkSession, d: str) -> DataFrame:
     """Runs started and not finished within 24 hours of the latest event."""
     return ledger.stuck_runs(_events(spark, d), limit=_dt.timedelta(hours=24))

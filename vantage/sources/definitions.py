@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROOT_MARKER = "/input/"
 CONFIG_FILE = "config.json"
 
 
