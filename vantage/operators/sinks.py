@@ -11,14 +11,19 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's code with each task, so executors need only PySpark and
+# pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class ItemWriter:
     """Client interface: ``put_many`` stores rows and returns how many failed."""

@@ -184,7 +184,8 @@ def write_items_external(spark: SparkSession, d: str) -> DataFrame:
     items = export.latest_items(jobs._classified(spark, d)).select(
         "insight_name", "item_key", F.col("line").alias("item")
     )
-    return sinks.write_partitions(items, lambda: sinks.JsonLinesStore(folder))
+    store = sinks.JsonLinesStore
+    return sinks.write_partitions(items, lambda: store(folder))
 
 
 # ------------------------------------------------------- materialise --
