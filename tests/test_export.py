@@ -176,3 +176,33 @@ def test_key_skew_and_distinct_estimates(spark, tables_dir):
             assert r.est_keys == n
         else:
             assert abs(r.est_keys - n) <= 0.06 * n
+
+
+@pytest.mark.parametrize("tables_dir", data_dirs())
+def test_staleness_matches_python(spark, tables_dir):
+    _, _, _, latest = _python_load(tables_dir)
+    served = pd.read_parquet(f"{tables_dir}/served_items.parquet")
+    stored: dict = {}
+    for ins, key, ts in zip(served.insight_name, served.item_key, served.written_at):
+        stored[(ins, key)] = max(ts, stored.get((ins, key), ts))
+    want: dict = {}
+    for (ins, key), ts in stored.items():
+        w = want.setdefault(ins, Counter())
+        w["served_items"] += 1
+        if (ins, key) in latest:
+            w["refreshed"] += 1
+        else:
+            w["stale"] += 1
+    for (ins, key) in latest:
+        if (ins, key) not in stored:
+            want.setdefault(ins, Counter())["new_items"] += 1
+    got = {r.insight_name: r for r in jobs.served_item_staleness(spark, tables_dir).collect()}
+    assert set(got) == set(want)
+    for ins, w in want.items():
+        r = got[ins]
+        assert (r.served_items, r.refreshed, r.stale, r.new_items) == (
+            w["served_items"], w["refreshed"], w["stale"], w["new_items"])
+        stale_ts = [ts for (i, k), ts in stored.items() if i == ins and (i, k) not in latest]
+        assert (r.oldest_stale_write is None) == (not stale_ts)
+        if stale_ts:
+            assert pd.Timestamp(r.oldest_stale_write) == min(stale_ts)

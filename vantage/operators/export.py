@@ -232,6 +232,24 @@ def upsert_by_key(base: DataFrame, updates: DataFrame, keys: tuple[str, ...] = (
     return kept.unionByName(exported)
 
 
+def staleness(items: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per insight: how many stored items the updates refresh, how many stay
+    stale (no update for their key) with the oldest stale write, and how many
+    updates add new keys."""
+    keys = ["insight_name", "item_key"]
+    stored = items.groupBy(*keys).agg(F.max("written_at").alias("written_at")).withColumn("_stored", F.lit(True))
+    fresh = updates.select(*keys).withColumn("_update", F.lit(True))
+    j = stored.join(fresh, keys, "full_outer")
+    is_stored, is_update = F.col("_stored").isNotNull(), F.col("_update").isNotNull()
+    return j.groupBy("insight_name").agg(
+        F.count(F.when(is_stored, 1)).alias("served_items"),
+        F.count(F.when(is_stored & is_update, 1)).alias("refreshed"),
+        F.count(F.when(is_stored & ~is_update, 1)).alias("stale"),
+        F.count(F.when(~is_stored & is_update, 1)).alias("new_items"),
+        F.min(F.when(is_stored & ~is_update, F.col("written_at"))).alias("oldest_stale_write"),
+    )
+
+
 def delete_by_key(base: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``base`` whose key is not listed in ``keys``."""
     return base.join(keys.select(key).distinct(), key, "left_anti")

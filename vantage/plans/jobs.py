@@ -425,6 +425,12 @@ def upsert_served_items(spark: SparkSession, d: str) -> DataFrame:
     return tables.read_table(spark, target)
 
 
+def served_item_staleness(spark: SparkSession, d: str) -> DataFrame:
+    """Per insight, how many stored items the latest export refreshes and how
+    many stay stale, with the oldest stale write."""
+    return export.staleness(_served(spark, d), export.latest_items(_classified(spark, d)))
+
+
 def load_quality_summary(spark: SparkSession, d: str) -> DataFrame:
     """How each insight's export lines fared in the load."""
     return export.quality_summary(_classified(spark, d), _load_events(spark, d))
