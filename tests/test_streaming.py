@@ -89,3 +89,31 @@ def test_lookup_stream_answers_each_request_once(spark):
     batch = lookup.serve_requests(spark.createDataFrame(reqs, schema), items).select("request_id", "status", "item")
     assert _rows(slookups.answers_from_stream(spark, out)) == _rows(batch)
     assert slookups.answers_from_stream(spark, out).groupBy("request_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_replayed_export_batch_is_harmless(spark):
+    import os
+
+    run = session.new_run_dir(spark, "test_replay")
+    schema = "input_file string, line_no bigint, line string"
+    rows = [("s3a://b/r/x_json/f1.gz", 1, '{"k": "a", "v": 1}'), ("s3a://b/r/x_json/f1.gz", 2, "not json")]
+    events = spark.createDataFrame([("b", "r/x_json/f1.gz", "x", "k")],
+                                   "s3_bucket string, input_file string, insight_name string, dynamo_key string")
+    served = spark.createDataFrame([], "insight_name string, item_key string, item string, written_at timestamp_ntz")
+    src, out, ckpt = f"{run}/in/*/*.parquet", f"{run}/out", f"{run}/ckpt"
+    st = spark.createDataFrame([], schema).schema
+    _arrive(spark.createDataFrame(rows, schema), f"{run}/in/p0")
+    run_until_drained(sexports.start_export_load_stream(spark, src, st, events, ckpt, out))
+    before = _rows(sexports.store_from_stream(spark, out, served))
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    # Forget that the last batch committed, as after a stop between its write
+    # and its commit; the restart runs that batch again.
+    commits = ckpt.replace("file:", "") + "/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run_until_drained(sexports.start_export_load_stream(spark, src, st, events, ckpt, out))
+    assert os.path.exists(os.path.join(commits, str(last)))
+    assert _rows(sexports.store_from_stream(spark, out, served)) == before
+    assert spark.read.parquet(f"{out}/quarantine").count() == quarantined
