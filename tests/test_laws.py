@@ -9,7 +9,7 @@ from vantage.plans import cycle, jobs
 def test_second_change_pass_changes_nothing(spark, sf001):
     state = f"{session.new_run_dir(spark, 'test_pass')}/state"
     cycle._seed_state(spark, sf001, state)
-    files = jobs._files(spark, sf001)
+    files = jobs.load_definition_files(spark, sf001)
     first = spark_rows(cycle.run_change_pass(spark, files, state))
     second = spark_rows(cycle.run_change_pass(spark, files, state))
     assert first == second
@@ -19,13 +19,13 @@ def test_second_change_pass_changes_nothing(spark, sf001):
 
 def test_advanced_vault_hides_every_change(spark, sf001):
     vault = jobs.advance_vault(spark, sf001)
-    assert changes.changed_keys(jobs._fingerprints(spark, sf001), vault).count() == 0
+    assert changes.changed_keys(jobs.current_fingerprints(spark, sf001), vault).count() == 0
     assert vault.count() == vault.select("insight_name").distinct().count()
 
 
 def test_compacted_vault_gives_same_changes(spark, sf001):
-    current = jobs._fingerprints(spark, sf001)
-    before = spark_rows(changes.changed_keys(current, jobs._vault(spark, sf001)))
+    current = jobs.current_fingerprints(spark, sf001)
+    before = spark_rows(changes.changed_keys(current, jobs.load_vault(spark, sf001)))
     after = spark_rows(changes.changed_keys(current, jobs.compact_vault(spark, sf001)))
     assert before == after
 
@@ -38,7 +38,7 @@ def test_unchanged_and_changed_partition_current(spark, sf001):
 
 
 def test_clean_ledger_keeps_state_and_is_idempotent(spark, sf001):
-    raw = jobs._ledger(spark, sf001)
+    raw = jobs.load_ledger(spark, sf001)
     cleaned = jobs.clean_ledger_text(spark, sf001)
     assert spark_rows(ledger.typed_ledger(raw)) == spark_rows(ledger.typed_ledger(cleaned))
     assert spark_rows(ledger.clean_ledger_text(cleaned)) == spark_rows(cleaned)
@@ -51,4 +51,4 @@ def test_load_accounts_for_every_line(spark, sf001):
 
 def test_append_keeps_old_rows(spark, sf001):
     appended = jobs.append_fingerprint_snapshot(spark, sf001)
-    assert appended.count() == jobs._vault(spark, sf001).count() + jobs._fingerprints(spark, sf001).count()
+    assert appended.count() == jobs.load_vault(spark, sf001).count() + jobs.current_fingerprints(spark, sf001).count()

@@ -50,8 +50,8 @@ def run_change_pass(spark: SparkSession, files: DataFrame, state: str) -> DataFr
 
 
 def _seed_state(spark: SparkSession, d: str, state: str) -> None:
-    tables.write_version(jobs._vault(spark, d), f"{state}/vault")
-    tables.write_version(ledger.typed_ledger(jobs._ledger(spark, d)), f"{state}/ledger")
+    tables.write_version(jobs.load_vault(spark, d), f"{state}/vault")
+    tables.write_version(ledger.typed_ledger(jobs.load_ledger(spark, d)), f"{state}/ledger")
 
 
 def change_detection_pass(spark: SparkSession, d: str) -> DataFrame:
@@ -59,7 +59,7 @@ def change_detection_pass(spark: SparkSession, d: str) -> DataFrame:
     pending and promote the snapshot; returns the ledger after the pass."""
     state = f"{session.new_run_dir(spark, 'change_detection_pass')}/state"
     _seed_state(spark, d, state)
-    return run_change_pass(spark, jobs._files(spark, d), state)
+    return run_change_pass(spark, jobs.load_definition_files(spark, d), state)
 
 
 # ------------------------------------------------------- execution list --
@@ -83,7 +83,7 @@ def build_execution_list(spark: SparkSession, d: str) -> DataFrame:
     """Pending definitions plus regeneration upstreams, with whether each had
     a completion marker; marks additions pending and clears their markers."""
     run = session.new_run_dir(spark, "build_execution_list")
-    status = jobs._ledger(spark, d)
+    status = jobs.load_ledger(spark, d)
     tables.write_version(read_table(spark, d, "completion_markers"), f"{run}/markers")
     tables.write_version(ledger.typed_ledger(status), f"{run}/ledger")
     return run_execution_list(spark, jobs.normalized_configs(spark, d), status, f"{run}/markers",
@@ -94,7 +94,7 @@ def clear_completion_markers(spark: SparkSession, d: str) -> DataFrame:
     """The completion-marker listing after deleting the markers of every
     definition on the execution list."""
     run = session.new_run_dir(spark, "clear_completion_markers")
-    status = jobs._ledger(spark, d)
+    status = jobs.load_ledger(spark, d)
     tables.write_version(read_table(spark, d, "completion_markers"), f"{run}/markers")
     tables.write_version(ledger.typed_ledger(status), f"{run}/ledger")
     run_execution_list(spark, jobs.normalized_configs(spark, d), status, f"{run}/markers",
@@ -119,7 +119,7 @@ def finish_insight_runs(spark: SparkSession, d: str, default_root: str = "s3a://
     markers = read_table(spark, d, "completion_markers")
     root = markers_root(markers) or default_root
     finished_path = tables.write_version(
-        ledger.finished_runs(jobs._ledger(spark, d), jobs._events(spark, d), root), f"{run}/finished"
+        ledger.finished_runs(jobs.load_ledger(spark, d), jobs.load_status_events(spark, d), root), f"{run}/finished"
     )
     finished = spark.read.orc(finished_path)
     new_markers = finished.select(
@@ -172,8 +172,8 @@ def load_insight_items(spark: SparkSession, d: str) -> DataFrame:
     validated keys and last-write-wins, quarantining bad lines."""
     run = session.new_run_dir(spark, "load_insight_items")
     items = f"{run}/served_items"
-    tables.write_version(jobs._served(spark, d).select("insight_name", "item_key", "item"), items)
-    return run_load(spark, jobs._lines(spark, d), jobs._load_events(spark, d), items, run)
+    tables.write_version(jobs.load_served_items(spark, d).select("insight_name", "item_key", "item"), items)
+    return run_load(spark, jobs.load_export_lines(spark, d), jobs.load_events_table(spark, d), items, run)
 
 
 def write_items_external(spark: SparkSession, d: str) -> DataFrame:
@@ -181,7 +181,7 @@ def write_items_external(spark: SparkSession, d: str) -> DataFrame:
     client per partition; returns written and failed counts per partition."""
     run = session.new_run_dir(spark, "write_items_external")
     folder = _local_path(f"{run}/store")
-    items = export.latest_items(jobs._classified(spark, d)).select(
+    items = export.latest_items(jobs.classified_export_lines(spark, d)).select(
         "insight_name", "item_key", F.col("line").alias("item")
     )
     store = sinks.JsonLinesStore
@@ -274,8 +274,8 @@ def materialize_ready_definitions(spark: SparkSession, d: str) -> DataFrame:
     run = session.new_run_dir(spark, "materialize_ready_definitions")
     register_tables(spark, d, WAREHOUSE_TABLES)
     items = f"{run}/served_items"
-    tables.write_version(jobs._served(spark, d).select("insight_name", "item_key", "item"), items)
-    todo = _ready_to_run(spark, jobs._files(spark, d), jobs._ledger(spark, d),
+    tables.write_version(jobs.load_served_items(spark, d).select("insight_name", "item_key", "item"), items)
+    todo = _ready_to_run(spark, jobs.load_definition_files(spark, d), jobs.load_ledger(spark, d),
                          read_table(spark, d, "completion_markers")).collect()
     report = run_definitions(spark, todo, run, items)
     return spark.createDataFrame(report, REPORT_SCHEMA)
@@ -292,12 +292,12 @@ def full_refresh_cycle(spark: SparkSession, d: str) -> DataFrame:
     run = session.new_run_dir(spark, "full_refresh_cycle")
     state = f"{run}/state"
     register_tables(spark, d, WAREHOUSE_TABLES)
-    files = jobs._files(spark, d)
+    files = jobs.load_definition_files(spark, d)
     _seed_state(spark, d, state)
     markers_table = f"{state}/markers"
     tables.write_version(read_table(spark, d, "completion_markers"), markers_table)
     items = f"{state}/served_items"
-    tables.write_version(jobs._served(spark, d).select("insight_name", "item_key", "item"), items)
+    tables.write_version(jobs.load_served_items(spark, d).select("insight_name", "item_key", "item"), items)
 
     typed = run_change_pass(spark, files, state)
     status = typed.select("insight", F.when(F.col("pending"), F.lit("PENDING")).alias("status"))

@@ -22,73 +22,75 @@ from vantage.sources.tables import WAREHOUSE_TABLES, read_table, register_tables
 ORDER_COLUMNS = ("k", "s", "i", "l", "f", "d", "m", "b", "a", "scores", "geo", "t")
 
 
-def _files(spark: SparkSession, d: str) -> DataFrame:
+def load_definition_files(spark: SparkSession, d: str) -> DataFrame:
+    """The definition-folder listing of a tables folder (the ``load_*`` helpers
+    read one input table each)."""
     return read_table(spark, d, "definition_files")
 
 
-def _bundles(spark: SparkSession, d: str) -> DataFrame:
-    return defsrc.definition_bundles(_files(spark, d))
+def load_bundles(spark: SparkSession, d: str) -> DataFrame:
+    return defsrc.definition_bundles(load_definition_files(spark, d))
 
 
-def _fingerprints(spark: SparkSession, d: str) -> DataFrame:
-    return definitions.definition_fingerprints(_bundles(spark, d))
+def current_fingerprints(spark: SparkSession, d: str) -> DataFrame:
+    return definitions.definition_fingerprints(load_bundles(spark, d))
 
 
-def _vault(spark: SparkSession, d: str) -> DataFrame:
+def load_vault(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "vault_fingerprints")
 
 
-def _active_configs(spark: SparkSession, d: str) -> DataFrame:
-    b = _bundles(spark, d)
+def active_configs(spark: SparkSession, d: str) -> DataFrame:
+    b = load_bundles(spark, d)
     act = definitions.active_definitions(b).select("name")
     return definitions.normalized_configs(b).join(act, "name", "left_semi")
 
 
-def _edges(spark: SparkSession, d: str) -> DataFrame:
-    return graph.dependency_edges(_active_configs(spark, d))
+def definition_edges(spark: SparkSession, d: str) -> DataFrame:
+    return graph.dependency_edges(active_configs(spark, d))
 
 
 # ----------------------------------------------------------- definitions --
 
 def definition_bundles(spark: SparkSession, d: str) -> DataFrame:
     """One row per complete definition folder with its three file contents."""
-    return _bundles(spark, d)
+    return load_bundles(spark, d)
 
 
 def incomplete_bundles(spark: SparkSession, d: str) -> DataFrame:
     """Definition folders missing a file or holding an empty one."""
-    return defsrc.incomplete_bundles(_files(spark, d))
+    return defsrc.incomplete_bundles(load_definition_files(spark, d))
 
 
 def active_definitions(spark: SparkSession, d: str) -> DataFrame:
     """Complete definitions whose config is readable and not parked."""
-    return definitions.active_definitions(_bundles(spark, d))
+    return definitions.active_definitions(load_bundles(spark, d))
 
 
 def normalized_configs(spark: SparkSession, d: str) -> DataFrame:
     """Typed config fields of every complete definition with a readable config."""
-    return definitions.normalized_configs(_bundles(spark, d))
+    return definitions.normalized_configs(load_bundles(spark, d))
 
 
 def config_fallback_report(spark: SparkSession, d: str) -> DataFrame:
     """Config fields that were unreadable, missing or replaced by defaults."""
-    return definitions.config_fallback_report(_bundles(spark, d))
+    return definitions.config_fallback_report(load_bundles(spark, d))
 
 
 def definition_fingerprints(spark: SparkSession, d: str) -> DataFrame:
     """The current fingerprint snapshot of active definitions."""
-    return _fingerprints(spark, d)
+    return current_fingerprints(spark, d)
 
 
 def ddl_columns(spark: SparkSession, d: str) -> DataFrame:
     """Declared columns of each definition, in order."""
-    return definitions.ddl_columns(_bundles(spark, d))
+    return definitions.ddl_columns(load_bundles(spark, d))
 
 
 def serving_type_map(spark: SparkSession, d: str) -> DataFrame:
     """Served type of every declared column, the key marked non-null; one type
     definition per definition is published as a table."""
-    types = definitions.serving_type_map(_bundles(spark, d))
+    types = definitions.serving_type_map(load_bundles(spark, d))
     run = session.new_run_dir(spark, "serving_type_map")
     tables.write_version(definitions.type_definitions(types), f"{run}/type_definitions")
     return types
@@ -96,29 +98,29 @@ def serving_type_map(spark: SparkSession, d: str) -> DataFrame:
 
 def serving_schema_errors(spark: SparkSession, d: str) -> DataFrame:
     """Definitions whose declared schema cannot be served."""
-    return definitions.serving_schema_errors(_bundles(spark, d))
+    return definitions.serving_schema_errors(load_bundles(spark, d))
 
 
 def duplicate_queries(spark: SparkSession, d: str) -> DataFrame:
     """Active definitions with byte-identical query and column list."""
-    return definitions.duplicate_queries(_bundles(spark, d))
+    return definitions.duplicate_queries(load_bundles(spark, d))
 
 
 # ------------------------------------------------------- change detection --
 
 def changed_definitions(spark: SparkSession, d: str) -> DataFrame:
     """Definitions new or edited since the stored vault snapshot."""
-    return changes.changed_keys(_fingerprints(spark, d), _vault(spark, d))
+    return changes.changed_keys(current_fingerprints(spark, d), load_vault(spark, d))
 
 
 def unchanged_definitions(spark: SparkSession, d: str) -> DataFrame:
     """Current definitions whose fingerprint already appears in the vault."""
-    return changes.unchanged_keys(_fingerprints(spark, d), _vault(spark, d))
+    return changes.unchanged_keys(current_fingerprints(spark, d), load_vault(spark, d))
 
 
 def deleted_definitions(spark: SparkSession, d: str) -> DataFrame:
     """Vault names with no current fingerprint, with their stored row count."""
-    return changes.deleted_keys(_fingerprints(spark, d), _vault(spark, d))
+    return changes.deleted_keys(current_fingerprints(spark, d), load_vault(spark, d))
 
 
 def _seed(df: DataFrame, target: str) -> str:
@@ -131,8 +133,8 @@ def advance_vault(spark: SparkSession, d: str) -> DataFrame:
     """Store the changed set, then replace the vault with the current snapshot."""
     run = session.new_run_dir(spark, "advance_vault")
     vault, changed = f"{run}/vault", f"{run}/changes"
-    first = _seed(_vault(spark, d), vault)
-    current = _fingerprints(spark, d)
+    first = _seed(load_vault(spark, d), vault)
+    current = current_fingerprints(spark, d)
     changes.advance_snapshot(current, vault, changed, drop=(first,))
     return tables.read_table(spark, vault)
 
@@ -141,8 +143,8 @@ def append_fingerprint_snapshot(spark: SparkSession, d: str) -> DataFrame:
     """Append the current fingerprints to an existing snapshot table."""
     run = session.new_run_dir(spark, "append_fingerprint_snapshot")
     target = f"{run}/snapshot"
-    _seed(_vault(spark, d), target)
-    tables.append_rows(_fingerprints(spark, d), target)
+    _seed(load_vault(spark, d), target)
+    tables.append_rows(current_fingerprints(spark, d), target)
     return tables.read_table(spark, target)
 
 
@@ -150,7 +152,7 @@ def compact_vault(spark: SparkSession, d: str) -> DataFrame:
     """Rewrite the vault without repeated rows, as a new version."""
     run = session.new_run_dir(spark, "compact_vault")
     vault = f"{run}/vault"
-    first = _seed(_vault(spark, d), vault)
+    first = _seed(load_vault(spark, d), vault)
     tables.replace_table(changes.compact_snapshot(tables.read_table(spark, vault)), vault, drop=(first,))
     return tables.read_table(spark, vault)
 
@@ -159,72 +161,72 @@ def compact_vault(spark: SparkSession, d: str) -> DataFrame:
 
 def dependency_edges(spark: SparkSession, d: str) -> DataFrame:
     """Dependency edges declared by active definitions."""
-    return _edges(spark, d)
+    return definition_edges(spark, d)
 
 
 def missing_upstreams(spark: SparkSession, d: str) -> DataFrame:
     """Upstream names without an active definition."""
-    return graph.missing_upstreams(_edges(spark, d))
+    return graph.missing_upstreams(definition_edges(spark, d))
 
 
 def transitive_upstreams(spark: SparkSession, d: str) -> DataFrame:
     """Every definition's direct and indirect upstreams with path lengths."""
-    return graph.transitive_upstreams(_edges(spark, d))
+    return graph.transitive_upstreams(definition_edges(spark, d))
 
 
 def dependency_levels(spark: SparkSession, d: str) -> DataFrame:
     """Run level of every active definition."""
     names = active_definitions(spark, d).select("name")
-    return graph.dependency_levels(names, _edges(spark, d))
+    return graph.dependency_levels(names, definition_edges(spark, d))
 
 
 def dependency_cycles(spark: SparkSession, d: str) -> DataFrame:
     """Definitions on a dependency cycle, grouped."""
-    return graph.dependency_cycles(_edges(spark, d))
+    return graph.dependency_cycles(definition_edges(spark, d))
 
 
 def upstream_readiness(spark: SparkSession, d: str) -> DataFrame:
     """Whether all upstreams of each definition have completion markers."""
     names = active_definitions(spark, d).select("name")
     done = ledger.completed_names(read_table(spark, d, "completion_markers"))
-    return graph.upstream_readiness(names, _edges(spark, d), done)
+    return graph.upstream_readiness(names, definition_edges(spark, d), done)
 
 
 # ---------------------------------------------------------------- ledger --
 
-def _ledger(spark: SparkSession, d: str) -> DataFrame:
+def load_ledger(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "status_ledger")
 
 
-def _events(spark: SparkSession, d: str) -> DataFrame:
+def load_status_events(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "status_events")
 
 
 def typed_ledger(spark: SparkSession, d: str) -> DataFrame:
     """Comma-list ledger as typed state per insight."""
-    return ledger.typed_ledger(_ledger(spark, d))
+    return ledger.typed_ledger(load_ledger(spark, d))
 
 
 def pending_insights(spark: SparkSession, d: str) -> DataFrame:
     """Insights whose status marks them pending."""
-    return ledger.pending_insights(_ledger(spark, d))
+    return ledger.pending_insights(load_ledger(spark, d))
 
 
 def superseded_runs(spark: SparkSession, d: str) -> DataFrame:
     """Run ids recorded in each insight's status."""
-    return ledger.superseded_runs(_ledger(spark, d))
+    return ledger.superseded_runs(load_ledger(spark, d))
 
 
 def ledger_after_events(spark: SparkSession, d: str) -> DataFrame:
     """Ledger state after applying the transition events."""
-    return ledger.apply_transitions(_ledger(spark, d), _events(spark, d))
+    return ledger.apply_transitions(load_ledger(spark, d), load_status_events(spark, d))
 
 
 def clean_ledger_text(spark: SparkSession, d: str) -> DataFrame:
     """Ledger statuses rewritten as clean canonical text; replaces the ledger."""
     run = session.new_run_dir(spark, "clean_ledger_text")
     target = f"{run}/ledger"
-    first = _seed(_ledger(spark, d), target)
+    first = _seed(load_ledger(spark, d), target)
     cleaned = ledger.clean_ledger_text(tables.read_table(spark, target))
     tables.replace_table(cleaned, target, drop=(first,))
     return tables.read_table(spark, target)
@@ -232,15 +234,15 @@ def clean_ledger_text(spark: SparkSession, d: str) -> DataFrame:
 
 def regeneration_additions(spark: SparkSession, d: str) -> DataFrame:
     """Upstreams added because a pending definition regenerates all."""
-    return ledger.regeneration_additions(_ledger(spark, d), normalized_configs(spark, d))
+    return ledger.regeneration_additions(load_ledger(spark, d), normalized_configs(spark, d))
 
 
 def orphan_ledger_entries(spark: SparkSession, d: str) -> DataFrame:
     """The ledger without items whose definition folder is gone; replaces it."""
     run = session.new_run_dir(spark, "orphan_ledger_entries")
     target = f"{run}/ledger"
-    first = _seed(_ledger(spark, d), target)
-    folders = defsrc.folder_names(_files(spark, d)).withColumnRenamed("name", "insight")
+    first = _seed(load_ledger(spark, d), target)
+    folders = defsrc.folder_names(load_definition_files(spark, d)).withColumnRenamed("name", "insight")
     kept = tables.read_table(spark, target).join(folders, "insight", "left_semi")
     tables.replace_table(kept, target, drop=(first,))
     return tables.read_table(spark, target)
@@ -248,12 +250,12 @@ def orphan_ledger_entries(spark: SparkSession, d: str) -> DataFrame:
 
 def run_durations(spark: SparkSession, d: str) -> DataFrame:
     """How long each run took, from its first start to its first finish."""
-    return ledger.run_durations(_events(spark, d))
+    return ledger.run_durations(load_status_events(spark, d))
 
 
 def stuck_processing_runs(spark: SparkSession, d: str) -> DataFrame:
     """Runs started and not finished within 24 hours of the latest event."""
-    return ledger.stuck_runs(_events(spark, d), limit=_dt.timedelta(hours=24))
+    return ledger.stuck_runs(load_status_events(spark, d), limit=_dt.timedelta(hours=24))
 
 
 # ------------------------------------------------------- saved results --
@@ -338,48 +340,48 @@ def scan_result_table(spark: SparkSession, d: str) -> DataFrame:
 
 # ------------------------------------------------------ result serving --
 
-def _rows(spark: SparkSession, d: str) -> DataFrame:
+def load_insight_rows(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "insight_rows")
 
 
 def serving_typed_rows(spark: SparkSession, d: str) -> DataFrame:
     """Result rows on serving types with null-key and 32-bit overflow flags."""
-    return serving.project_serving_types(_rows(spark, d), "k")
+    return serving.project_serving_types(load_insight_rows(spark, d), "k")
 
 
 def stringified_rows(spark: SparkSession, d: str) -> DataFrame:
     """Result rows as column-name-to-text maps."""
-    return serving.stringify_rows(_rows(spark, d))
+    return serving.stringify_rows(load_insight_rows(spark, d))
 
 
 def exact_decimal_rows(spark: SparkSession, d: str) -> DataFrame:
     """Every floating value turned into the decimal of its shortest form."""
-    return serving.exact_decimals(_rows(spark, d))
+    return serving.exact_decimals(load_insight_rows(spark, d))
 
 
 def lookup_first_row(spark: SparkSession, d: str, value: str = "UNASSIGNED") -> DataFrame:
     """The first result row whose key equals ``value``."""
-    return serving.lookup_first(_rows(spark, d).select(*ORDER_COLUMNS), "k", value)
+    return serving.lookup_first(load_insight_rows(spark, d).select(*ORDER_COLUMNS), "k", value)
 
 
 def approx_result_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Approximate median and upper percentiles of the value column."""
-    return sketches.approx_quantiles(_rows(spark, d), "d")
+    return sketches.approx_quantiles(load_insight_rows(spark, d), "d")
 
 
 def approx_heavy_keys(spark: SparkSession, d: str) -> DataFrame:
     """Keys holding an outsized share of result rows."""
-    return sketches.heavy_keys(_rows(spark, d), "k")
+    return sketches.heavy_keys(load_insight_rows(spark, d), "k")
 
 
 def export_bucket_plan(spark: SparkSession, d: str) -> DataFrame:
     """Row count and key bucket count of the result table's export."""
-    return export.bucket_plan(_rows(spark, d))
+    return export.bucket_plan(load_insight_rows(spark, d))
 
 
 def export_insight_json(spark: SparkSession, d: str) -> DataFrame:
     """Export the result table as key-bucketed gzip JSON lines and read it back."""
-    rows = _rows(spark, d)
+    rows = load_insight_rows(spark, d)
     run = session.new_run_dir(spark, "export_insight_json")
     target = f"{run}/insight_rows_json"
     previous = export.export_bucketed_json(rows, "k", target)
@@ -389,38 +391,38 @@ def export_insight_json(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------- export load --
 
-def _lines(spark: SparkSession, d: str) -> DataFrame:
+def load_export_lines(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "export_lines")
 
 
-def _load_events(spark: SparkSession, d: str) -> DataFrame:
+def load_events_table(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "load_events")
 
 
-def _classified(spark: SparkSession, d: str) -> DataFrame:
-    return export.classified_announced(_lines(spark, d), _load_events(spark, d))
+def classified_export_lines(spark: SparkSession, d: str) -> DataFrame:
+    return export.classified_announced(load_export_lines(spark, d), load_events_table(spark, d))
 
 
 def parsed_export_lines(spark: SparkSession, d: str) -> DataFrame:
     """Each export line classified as short, malformed or parsed."""
-    return export.classify_lines(_lines(spark, d)).select("input_file", "line_no", "outcome")
+    return export.classify_lines(load_export_lines(spark, d)).select("input_file", "line_no", "outcome")
 
 
 def export_key_rejects(spark: SparkSession, d: str) -> DataFrame:
     """Parsed export lines that cannot be stored, with the reason."""
-    return export.key_rejects(_classified(spark, d))
+    return export.key_rejects(classified_export_lines(spark, d))
 
 
 def latest_export_items(spark: SparkSession, d: str) -> DataFrame:
     """The last accepted line for each (insight, key)."""
-    return export.latest_items(_classified(spark, d)).drop("line")
+    return export.latest_items(classified_export_lines(spark, d)).drop("line")
 
 
 def upsert_served_items(spark: SparkSession, d: str) -> DataFrame:
     """The key-value table after upserting the latest export items."""
     run = session.new_run_dir(spark, "upsert_served_items")
     target = f"{run}/served_items"
-    store = export.upsert_by_key(read_table(spark, d, "served_items"), export.latest_items(_classified(spark, d)))
+    store = export.upsert_by_key(read_table(spark, d, "served_items"), export.latest_items(classified_export_lines(spark, d)))
     tables.write_version(store, target)
     return tables.read_table(spark, target)
 
@@ -428,55 +430,55 @@ def upsert_served_items(spark: SparkSession, d: str) -> DataFrame:
 def served_item_staleness(spark: SparkSession, d: str) -> DataFrame:
     """Per insight, how many stored items the latest export refreshes and how
     many stay stale, with the oldest stale write."""
-    return export.staleness(_served(spark, d), export.latest_items(_classified(spark, d)))
+    return export.staleness(load_served_items(spark, d), export.latest_items(classified_export_lines(spark, d)))
 
 
 def load_quality_summary(spark: SparkSession, d: str) -> DataFrame:
     """How each insight's export lines fared in the load."""
-    return export.quality_summary(_classified(spark, d), _load_events(spark, d))
+    return export.quality_summary(classified_export_lines(spark, d), load_events_table(spark, d))
 
 
 def export_file_manifest(spark: SparkSession, d: str) -> DataFrame:
     """Export files against load requests, both ways."""
-    return export.file_manifest(_lines(spark, d), _load_events(spark, d))
+    return export.file_manifest(load_export_lines(spark, d), load_events_table(spark, d))
 
 
 def export_file_balance(spark: SparkSession, d: str) -> DataFrame:
     """How evenly each export spreads its lines over files."""
-    return export.file_balance(_lines(spark, d))
+    return export.file_balance(load_export_lines(spark, d))
 
 
 def export_key_skew(spark: SparkSession, d: str) -> DataFrame:
     """The ten most repeated item keys of each export."""
-    return export.key_skew(_classified(spark, d))
+    return export.key_skew(classified_export_lines(spark, d))
 
 
 def approx_distinct_item_keys(spark: SparkSession, d: str) -> DataFrame:
     """Estimated distinct item keys each export will store."""
-    acc = export.accepted_lines(_classified(spark, d))
+    acc = export.accepted_lines(classified_export_lines(spark, d))
     return sketches.approx_distinct(acc, "insight_name", "item_key")
 
 
 # ---------------------------------------------------------------- lookup --
 
-def _requests(spark: SparkSession, d: str) -> DataFrame:
+def load_lookup_requests(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "lookup_requests")
 
 
-def _served(spark: SparkSession, d: str) -> DataFrame:
+def load_served_items(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "served_items")
 
 
 def lookup_many_keys(spark: SparkSession, d: str) -> DataFrame:
     """Batch gets against the key-value table with a found flag."""
-    return lookup.lookup_many(_requests(spark, d), _served(spark, d))
+    return lookup.lookup_many(load_lookup_requests(spark, d), load_served_items(spark, d))
 
 
 def serve_lookup_requests(spark: SparkSession, d: str) -> DataFrame:
     """Every lookup request answered with a status and the item."""
-    return lookup.serve_requests(_requests(spark, d), _served(spark, d)).drop("insight_name")
+    return lookup.serve_requests(load_lookup_requests(spark, d), load_served_items(spark, d)).drop("insight_name")
 
 
 def lookup_hit_rate(spark: SparkSession, d: str) -> DataFrame:
     """Per served insight, how many lookups found an item."""
-    return lookup.hit_rate(lookup.serve_requests(_requests(spark, d), _served(spark, d)))
+    return lookup.hit_rate(lookup.serve_requests(load_lookup_requests(spark, d), load_served_items(spark, d)))
