@@ -27,10 +27,11 @@ def test_bucket_plan_on_empty_table(spark):
 
 def test_line_outcomes(spark):
     rows = [("f", 1, ""), ("f", 2, "{}"), ("f", 3, "not json"), ("f", 4, '{"k":"a"}'), ("f", 5, "{'k': 'a'}"),
-            ("f", 6, "[1, 2, 3]"), ("f", 7, '{"k": "a", "v": NaN}'), ("f", 8, '{"k": "a"')]
+            ("f", 6, "[1, 2, 3]"), ("f", 7, '{"k": "a", "v": NaN}'), ("f", 8, '{"k": "a"'),
+            ("f", 9, '{"k": "a"} x'), ("f", 10, ' {"k": "a"}\n')]
     got = {r.line_no: r.outcome for r in export.classify_lines(spark.createDataFrame(rows, LINES)).collect()}
     assert got == {1: "short", 2: "short", 3: "malformed", 4: "parsed", 5: "malformed", 6: "malformed",
-                   7: "parsed", 8: "malformed"}
+                   7: "parsed", 8: "malformed", 9: "malformed", 10: "parsed"}
 
 
 def test_key_reasons(spark):

@@ -38,10 +38,12 @@ def parse_json_object(text: Column) -> Column:
     """Variant of strict JSON object text; null when the text is not readable.
 
     Double quotes only; bare NaN and Infinity are accepted as numbers; a value
-    that is not an object (a number, an array) is not readable.
+    that is not an object (a number, an array), or an object followed by other
+    text, is not readable.
     """
     v = F.from_json(text, "variant", {"allowSingleQuotes": "false"})
-    return F.when(F.call_function("schema_of_variant", v).startswith("OBJECT"), v)
+    one_object = text.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
+    return F.when(F.call_function("schema_of_variant", v).startswith("OBJECT") & one_object, v)
 
 
 def field(v: Column, name: str) -> Column:

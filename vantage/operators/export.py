@@ -131,10 +131,14 @@ def parse_line(line: Column) -> Column:
     return F.from_json(line, "map<string,variant>", {"allowSingleQuotes": "false"})
 
 
+# One JSON object and nothing else around it but JSON white space.
+_ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
+
+
 def line_outcome(line: Column, parsed: Column) -> Column:
     return (
         F.when(F.length(line) < MIN_LINE_CHARS, F.lit("short"))
-        .when(parsed.isNull(), F.lit("malformed"))
+        .when(parsed.isNull() | ~line.rlike(_ONE_OBJECT), F.lit("malformed"))
         .otherwise(F.lit("parsed"))
     )
 
