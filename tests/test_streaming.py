@@ -58,9 +58,12 @@ def test_export_stream_later_line_wins_across_batches(spark):
     _arrive(spark.createDataFrame(second, schema), f"{run}/in/p0")
     st = spark.createDataFrame([], schema).schema
     run_until_drained(sexports.start_export_load_stream(spark, src, st, events, ckpt, out))
+    assert sexports.compact_winners(spark, out) == 0
     _arrive(spark.createDataFrame(first, schema), f"{run}/in/p1")
     run_until_drained(sexports.start_export_load_stream(spark, src, st, events, ckpt, out))
     got = sexports.store_from_stream(spark, out, served)
+    assert sexports.compact_winners(spark, out) == 1
+    assert _rows(sexports.store_from_stream(spark, out, served)) == _rows(got)
     lines = spark.createDataFrame(first + second, schema)
     want = export.upsert_by_key(served, export.latest_items(export.classified_announced(lines, events)))
     assert _rows(got) == _rows(want)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from vantage import session
 from vantage.operators import export
 from vantage.streaming.common import batch_writer, read_batches, read_file_stream
 
@@ -48,9 +49,44 @@ def start_export_load_stream(spark: SparkSession, source: str, schema: StructTyp
     )
 
 
+def _latest_compaction(spark: SparkSession, out: str) -> int | None:
+    done = [int(n.split("=", 1)[1]) for n, is_dir in session.list_dir(spark, f"{out}/compacted")
+            if is_dir and n.startswith("upto=") and session.exists(spark, f"{out}/compacted/{n}/_SUCCESS")]
+    return max(done) if done else None
+
+
+def current_winners(spark: SparkSession, out: str, through: int | None = None) -> DataFrame:
+    """Winning line per (insight, key) over everything processed (or through
+    batch ``through``): the newest compaction plus the batches after it."""
+    schema = StructType.fromDDL(WINNER_SCHEMA)
+    upto = _latest_compaction(spark, out)
+    batches = read_batches(spark, f"{out}/winners", schema)
+    if through is not None:
+        batches = batches.filter(F.col("batch") <= through)
+    if upto is None:
+        return export.last_write_wins(batches.drop("batch"))
+    base = spark.read.schema(schema).parquet(f"{out}/compacted/upto={upto}")
+    newer = batches.filter(F.col("batch") > upto).drop("batch")
+    return export.last_write_wins(base.unionByName(newer))
+
+
+def compact_winners(spark: SparkSession, out: str) -> int | None:
+    """Merge the winners of every processed batch into one folder,
+    ``compacted/upto=<last batch>``, so reads stay bounded however long the
+    stream runs. Earlier folders are left in place; returns the last batch
+    covered."""
+    batches = read_batches(spark, f"{out}/winners", StructType.fromDDL(WINNER_SCHEMA))
+    upto = batches.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    path = f"{out}/compacted/upto={upto}"
+    if not session.exists(spark, f"{path}/_SUCCESS"):
+        # Only this compaction can have left files in its own folder.
+        current_winners(spark, out, through=upto).write.mode("overwrite").parquet(path)
+    return upto
+
+
 def store_from_stream(spark: SparkSession, out: str, served: DataFrame) -> DataFrame:
     """The key-value table after all processed batches: the served items
     upserted with the merged winners."""
-    winners = read_batches(spark, f"{out}/winners", StructType.fromDDL(WINNER_SCHEMA)).drop("batch")
-    merged = export.last_write_wins(winners)
-    return export.upsert_by_key(served, merged)
+    return export.upsert_by_key(served, current_winners(spark, out))
