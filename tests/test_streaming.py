@@ -37,11 +37,16 @@ def test_ledger_stream_with_late_and_repeated_events(spark):
     schema = spark.createDataFrame([], EVENTS).schema
     _arrive(spark.createDataFrame(early, EVENTS), f"{run}/in/p0")
     run_until_drained(sledger.start_ledger_stream(spark, src, schema, ckpt, out))
+    want_early = ledger.apply_transitions(start, spark.createDataFrame(early, EVENTS))
+    assert sledger.compact_ledger_stream(spark, out) == 0
+    assert _rows(sledger.ledger_from_stream(spark, start, out)) == _rows(want_early)
     _arrive(spark.createDataFrame(late, EVENTS), f"{run}/in/p1")
     run_until_drained(sledger.start_ledger_stream(spark, src, schema, ckpt, out))
     run_until_drained(sledger.start_ledger_stream(spark, src, schema, ckpt, out))
     want = ledger.apply_transitions(start, spark.createDataFrame(early + late, EVENTS))
     assert _rows(sledger.ledger_from_stream(spark, start, out)) == _rows(want)
+    assert sledger.compact_ledger_stream(spark, out) == 1
+    assert _rows(sledger.ledger_from_stream(spark, start, out)) == _rows(want)
 
 
 def test_export_stream_later_line_wins_across_batches(spark):

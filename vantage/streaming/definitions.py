@@ -20,7 +20,7 @@ from vantage.functions import config as cfg
 from vantage.operators import changes
 from vantage.operators.definitions import fingerprint
 from vantage.sources.definitions import file_kind, with_folder_parts
-from vantage.streaming.common import batch_writer, read_batches, read_file_stream
+from vantage.streaming.common import batch_writer, compact_latest, latest_per_key, read_file_stream
 
 FINGERPRINT_SCHEMA = "name string, version string, csum string"
 
@@ -70,12 +70,16 @@ def start_definition_stream(spark: SparkSession, source: str, schema: StructType
     )
 
 
+def compact_definition_stream(spark: SparkSession, out: str) -> int | None:
+    """Merge the stream's batch outputs into one folder; see ``compact_latest``."""
+    return compact_latest(spark, out, ["name"], StructType.fromDDL(FINGERPRINT_SCHEMA))
+
+
 def current_fingerprints(spark: SparkSession, out: str) -> DataFrame:
     """The latest fingerprint of every runnable name seen by the stream."""
-    batches = read_batches(spark, out, StructType.fromDDL(FINGERPRINT_SCHEMA))
-    latest = batches.groupBy("name").agg(F.max_by(F.struct("version", "csum"), "batch").alias("f"))
-    return latest.filter(F.col("f.csum").isNotNull()).select(
-        F.col("name").alias("insight_name"), F.col("f.version").alias("version"), F.col("f.csum").alias("csum")
+    latest = latest_per_key(spark, out, ["name"], StructType.fromDDL(FINGERPRINT_SCHEMA))
+    return latest.filter(F.col("csum").isNotNull()).select(
+        F.col("name").alias("insight_name"), "version", "csum"
     )
 
 

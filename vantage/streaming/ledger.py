@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vantage.operators import ledger
-from vantage.streaming.common import batch_writer, read_batches, read_file_stream
+from vantage.streaming.common import batch_writer, compact_latest, latest_per_key, read_file_stream
 
 
 def _stream_summary(events: DataFrame) -> DataFrame:
@@ -50,13 +50,21 @@ def start_ledger_stream(spark: SparkSession, source: str, schema: StructType, ch
     )
 
 
+def _summary_schema(spark: SparkSession) -> StructType:
+    empty = spark.createDataFrame([], "insight string, action string, run_id string, "
+                                      "event_time timestamp_ntz, event_id bigint")
+    return _stream_summary(empty).schema
+
+
+def compact_ledger_stream(spark: SparkSession, out: str) -> int | None:
+    """Merge the stream's batch outputs into one folder; see ``compact_latest``."""
+    return compact_latest(spark, out, ["insight"], _summary_schema(spark))
+
+
 def ledger_from_stream(spark: SparkSession, start_ledger: DataFrame, out: str) -> DataFrame:
     """The ledger after everything the stream has processed, applied to the
     comma-form starting ledger."""
-    empty = _stream_summary(spark.createDataFrame([], "insight string, action string, run_id string, "
-                                                   "event_time timestamp_ntz, event_id bigint")).schema
-    batches = read_batches(spark, out, empty)
-    latest = batches.groupBy("insight").agg(F.max_by(F.struct(*empty.fieldNames()), "batch").alias("s")).select("s.*")
+    latest = latest_per_key(spark, out, ["insight"], _summary_schema(spark))
     summary = latest.select("insight", "pending_last", "processing_last", "last_event")
     ordered = F.transform(F.array_sort(F.col("started_runs")), lambda x: x["run_id"])
     runs = latest.select("insight", F.array_distinct(ordered).alias("new_runs"))
