@@ -2,8 +2,10 @@
 column list, the same shape users store in a definition folder.
 
 Each one exercises a query category that saved definitions rely on: joins with
-aggregation, grouping sets, ranking windows, range predicates, framed windows
-and set difference. All of them are plain Spark SQL so Catalyst plans them.
+aggregation, grouping sets, ranking windows, range predicates and set
+difference. All of them are plain Spark SQL so Catalyst plans them. The framed
+window of the moving spend runs as ``operators.windows.running_mean``, which
+stays balanced when one customer holds a large share of the orders.
 """
 
 from __future__ import annotations
