@@ -194,3 +194,21 @@ def test_duplicate_queries_match_python(spark, tables_dir):
     want = {(tuple(sorted(v)), len(v)) for v in groups.values() if len(v) > 1}
     got = {(tuple(r.names), r.group_size) for r in jobs.duplicate_queries(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_read_definition_folders_from_files(spark, tmp_path):
+    # Definitions made up for the test, written as real folders.
+    root = tmp_path / "store" / "input"
+    for name, cfg in (("a", b'{"run_code": "RUN", "version": "1"}'), ("b", b'{"run_code": "PARK", "version": "1"}')):
+        folder = root / name
+        folder.mkdir(parents=True)
+        (folder / "config.json").write_bytes(cfg)
+        (folder / f"{name}.hql").write_bytes(b"SELECT 1 AS x")
+        (folder / f"{name}.ddl").write_bytes(b"x int\n")
+    (root / "c").mkdir()
+    (root / "c" / "config.json").write_bytes(b"{}")
+    files = defsrc.read_definition_files(spark, str(tmp_path / "store"))
+    bundles = defsrc.definition_bundles(files)
+    assert sorted(r.name for r in bundles.collect()) == ["a", "b"]
+    assert [r.name for r in definitions.active_definitions(bundles).collect()] == ["a"]
+    assert {r.name: r.missing for r in defsrc.incomplete_bundles(files).collect()} == {"c": ["c.hql", "c.ddl"]}
