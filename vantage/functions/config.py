@@ -7,7 +7,7 @@ from a missing key) without a Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Accepted values of the allow-listed config fields.
@@ -34,6 +34,11 @@ def config_text(config: Column) -> Column:
     return F.when(F.call_function("is_valid_utf8", text) & ~has_bom, text)
 
 
+def allow_repeated_fields() -> None:
+    """Let the session's JSON readers keep the last value of a repeated field, nested ones included."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json_object(text: Column) -> Column:
     """Variant of strict JSON object text; null when the text is not readable.
 
@@ -41,9 +46,10 @@ def parse_json_object(text: Column) -> Column:
     that is not an object (a number, an array), or an object followed by other
     text, is not readable.
     """
-    v = F.from_json(text, "variant", {"allowSingleQuotes": "false"})
-    one_object = text.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
-    return F.when(F.call_function("schema_of_variant", v).startswith("OBJECT") & one_object, v)
+    allow_repeated_fields()
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
+    v = F.when(F.size(values) == 1, values[0])
+    return F.when(F.call_function("schema_of_variant", v).startswith("OBJECT"), v)
 
 
 def field(v: Column, name: str) -> Column:

@@ -21,11 +21,11 @@ from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from vantage import session
+from vantage.functions.config import allow_repeated_fields
 from vantage.functions.ddl import WS_CLASS
 from vantage.operators import tables
 
 ROWS_PER_BUCKET = 50000
-FALLBACK_BUCKETS = 10
 MIN_LINE_CHARS = 5
 # Timestamps keep all six fraction digits through the export.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -51,16 +51,12 @@ def export_bucketed_json(df: DataFrame, key: str, target: str, buckets: int | No
     """Write all rows as gzip JSON lines, hash-bucketed on ``key``.
 
     ``previous`` export versions (written earlier in the same run) are removed
-    first. The bucket count comes from the row count unless given; if counting
-    fails the export still runs with a fixed bucket count. Returns the folder
-    of the new export.
+    first. The bucket count comes from the row count unless given. Returns the
+    folder of the new export.
     """
     spark = df.sparkSession
     if buckets is None:
-        try:
-            buckets = bucket_count(df.count())
-        except Exception:
-            buckets = FALLBACK_BUCKETS
+        buckets = bucket_count(df.count())
     for old in previous:
         session.delete_path(spark, old)
     out = df.repartition(buckets, F.col(key))
@@ -127,8 +123,13 @@ def announced_lines(lines: DataFrame, events: DataFrame) -> DataFrame:
 
 def parse_line(line: Column) -> Column:
     """Map of the line's top-level fields as Variants; null unless the line is
-    one strict JSON object (double quotes only, bare NaN/Infinity allowed)."""
-    return F.from_json(line, "map<string,variant>", {"allowSingleQuotes": "false"})
+    one strict JSON object (double quotes only, bare NaN/Infinity allowed).
+
+    The line is read as the content of an array, which shows a second value after the first.
+    """
+    allow_repeated_fields()
+    values = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(values) == 1) & ~has_odd_number(line), values[0])
 
 
 # One JSON object and nothing else around it but JSON white space.
@@ -143,6 +144,11 @@ def line_outcome(line: Column, parsed: Column) -> Column:
     )
 
 
+def has_odd_number(line: Column) -> Column:
+    """True when the JSON text spells an infinity in a way that JSON readers reject."""
+    return F.regexp_replace(line, _STRING_LITERAL, '""').rlike(r"INF|\+Infinity")
+
+
 def has_non_finite(line: Column) -> Column:
     """True when a number anywhere in the JSON text is NaN or infinite."""
     return F.regexp_replace(line, _STRING_LITERAL, '""').rlike("NaN|Infinity")
@@ -221,19 +227,9 @@ def upsert_by_key(base: DataFrame, updates: DataFrame, keys: tuple[str, ...] = (
     ``updates`` the winning export lines. Applying the same updates twice
     gives the same table.
     """
-    kept = (
-        base.dropDuplicates(list(keys))
-        .join(updates.select(*keys), list(keys), "left_anti")
-        .select(
-            *keys,
-            F.lit("kept").alias("source"),
-            F.lit(None).cast("string").alias("input_file"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            "item",
-        )
-    )
-    exported = updates.select(*keys, F.lit("export").alias("source"), "input_file", "line_no", F.col("line").alias("item"))
-    return kept.unionByName(exported)
+    both = base.dropDuplicates(list(keys)).join(updates.select(*keys, "input_file", "line_no", "line"), list(keys), "full_outer")
+    source = F.when(F.col("line").isNotNull(), "export").otherwise("kept")
+    return both.select(*keys, source.alias("source"), "input_file", "line_no", F.coalesce("line", "item").alias("item"))
 
 
 def staleness(items: DataFrame, updates: DataFrame) -> DataFrame:

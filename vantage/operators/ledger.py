@@ -62,18 +62,20 @@ def _action(events: DataFrame) -> DataFrame:
 
 
 def event_summary(events: DataFrame) -> DataFrame:
-    """Per insight: the last event deciding each flag and the last event overall.
+    """Per insight: the last event deciding each flag and the last known event overall.
+
+    An insight with only unknown actions keeps its row, with nulls.
 
     Columns ``insight, pending_last, processing_last, last_event`` where each
     ``*_last`` is a struct ``(event_time, event_id, value)``.
     """
-    ev = _action(events)
+    ev = events.withColumn("_act", F.lower(F.col("action")))
     act = F.col("_act")
     pos = [F.col("event_time"), F.col("event_id")]
     return ev.groupBy("insight").agg(
         F.max(F.when(act.isin("changed", "started"), F.struct(*pos, (act == "changed").alias("value")))).alias("pending_last"),
         F.max(F.when(act.isin("started", "done"), F.struct(*pos, (act == "started").alias("value")))).alias("processing_last"),
-        F.max(F.struct(*pos, act.alias("value"), F.col("run_id"))).alias("last_event"),
+        F.max(F.when(act.isin(*ACTIONS), F.struct(*pos, act.alias("value"), F.col("run_id")))).alias("last_event"),
     )
 
 
@@ -196,20 +198,28 @@ def stuck_runs(events: DataFrame, limit: _dt.timedelta = _dt.timedelta(hours=24)
         F.max(F.when(act == "done", F.struct("event_time", "event_id"))).alias("done"),
     )
     if as_of is None:
-        as_of = events.agg(F.max("event_time")).first()[0]
-    if as_of is None:
+        latest = events.agg(F.max("event_time").cast("string")).first()[0]
+    else:
+        latest = as_of.isoformat(sep=" ")
+    if latest is None:
         return per.limit(0).select("insight", F.lit(None).cast("string").alias("run_id"),
                                    F.lit(None).cast("timestamp_ntz").alias("started_at"))
-    cutoff = as_of - limit
+    cutoff = F.lit(latest).cast("timestamp_ntz") - F.lit(limit)
     s_t, s_i = F.col("started.event_time"), F.col("started.event_id")
     d_t, d_i = F.col("done.event_time"), F.col("done.event_id")
     done_before = (d_t < s_t) | ((d_t == s_t) & (d_i < s_i))
     open_run = F.col("started").isNotNull() & (F.col("done").isNull() | done_before)
-    return per.filter(open_run & (F.col("started.event_time") < F.lit(cutoff).cast("timestamp_ntz"))).select(
+    return per.filter(open_run & (F.col("started.event_time") < cutoff)).select(
         "insight", F.col("started.run_id").alias("run_id"), F.col("started.event_time").alias("started_at")
     )
 
 
+def _seconds(span: Column) -> Column:
+    """A day-time interval in seconds; no time zone takes part."""
+    parts = [F.extract(F.lit(unit), span) * size for unit, size in (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60), ("SECOND", 1))]
+    return (parts[0] + parts[1] + parts[2] + parts[3]).cast("double")
+
+
 def run_durations(events: DataFrame) -> DataFrame:
     """Per (insight, run id): the first ``started`` event, the first ``done``
     event of that run at or after it, and the seconds between them (null while
@@ -228,6 +238,5 @@ def run_durations(events: DataFrame) -> DataFrame:
         "run_id",
         started.alias("started_at"),
         finished.alias("finished_at"),
-        ((F.unix_micros(finished.cast("timestamp")) - F.unix_micros(started.cast("timestamp"))) / F.lit(1e6))
-        .alias("seconds"),
+        _seconds(finished - started).alias("seconds"),
     )

@@ -29,15 +29,18 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _store(items: DataFrame) -> DataFrame:
-    return items.select("insight_name", "item_key", "item").dropDuplicates(["insight_name", "item_key"])
+def _asked(items: DataFrame, requests: DataFrame) -> DataFrame:
+    """One item per requested ``(insight_name, value)``; other items are dropped before any shuffle of the store."""
+    keys = ["insight_name", "value"]
+    store = items.select("insight_name", F.col("item_key").alias("value"), "item")
+    return store.join(requests.select(*keys), keys, "left_semi").dropDuplicates(keys)
 
 
 def lookup_many(requests: DataFrame, items: DataFrame) -> DataFrame:
     """One answer per well-formed request with the key argument: ``found`` and
     the stored item text (null when not found)."""
     req = parse_requests(requests).filter(F.col("insight_name").isNotNull() & F.col("has_key"))
-    store = _store(items).withColumnRenamed("item_key", "value")
+    store = _asked(items, req)
     j = req.join(store, ["insight_name", "value"], "left")
     return j.select("request_id", "insight_name", "value", F.col("item").isNotNull().alias("found"), "item")
 
@@ -47,7 +50,7 @@ def serve_requests(requests: DataFrame, items: DataFrame) -> DataFrame:
     missing key argument), 404 (no item) or 200 with the item text."""
     req = parse_requests(requests)
     served = items.select("insight_name").distinct().withColumn("_served", F.lit(True))
-    store = _store(items).withColumnRenamed("item_key", "value")
+    store = _asked(items, req)
     j = req.join(served, "insight_name", "left").join(store, ["insight_name", "value"], "left")
     bad = F.col("insight_name").isNull() | F.col("_served").isNull() | ~F.col("has_key")
     status = F.when(bad, F.lit(400)).when(F.col("item").isNull(), F.lit(404)).otherwise(F.lit(200))

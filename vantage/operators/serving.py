@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, MapType, StructField, StructType
 
-from vantage.functions.decimals import exact_decimal, width_of
+from vantage.functions.decimals import exact_decimal, shortest_text, width_of
 
 INT32_MIN, INT32_MAX = -2147483648, 2147483647
 
@@ -20,6 +20,9 @@ def _converted(col: Column, dt: DataType, precision: int, scale: int) -> tuple[C
     if isinstance(dt, ArrayType):
         _, et = _converted(F.lit(None).cast(dt.elementType), dt.elementType, precision, scale)
         return F.transform(col, lambda e: _converted(e, dt.elementType, precision, scale)[0]), ArrayType(et, True)
+    if isinstance(dt, MapType):
+        _, vt = _converted(F.lit(None).cast(dt.valueType), dt.valueType, precision, scale)
+        return F.transform_values(col, lambda _, v: _converted(v, dt.valueType, precision, scale)[0]), MapType(dt.keyType, vt, True)
     if isinstance(dt, StructType):
         parts = [(f, *_converted(col[f.name], f.dataType, precision, scale)) for f in dt.fields]
         conv = F.when(col.isNotNull(), F.struct(*[c.alias(f.name) for f, c, _ in parts]))
@@ -36,6 +39,8 @@ def _lost(orig: Column, conv: Column, dt: DataType) -> Column:
             F.exists(F.zip_with(orig, conv, lambda o, c: _lost(o, c, dt.elementType).alias("x")), lambda b: b),
             F.lit(False),
         )
+    if isinstance(dt, MapType):
+        return _lost(F.map_values(orig), F.map_values(conv), ArrayType(dt.valueType))
     if isinstance(dt, StructType):
         out = F.lit(False)
         for f in dt.fields:
@@ -49,6 +54,8 @@ def _has_floating(dt: DataType) -> bool:
         return True
     if isinstance(dt, ArrayType):
         return _has_floating(dt.elementType)
+    if isinstance(dt, MapType):
+        return _has_floating(dt.valueType)
     if isinstance(dt, StructType):
         return any(_has_floating(f.dataType) for f in dt.fields)
     return False
@@ -76,29 +83,39 @@ def exact_decimals(df: DataFrame, precision: int = 38, scale: int = 12) -> DataF
     )
 
 
+def _served(col: Column, dt: DataType) -> Column | None:
+    """``col`` on its serving type; None for a type that cannot be served."""
+    kind = dt.typeName()
+    if isinstance(dt, ArrayType):
+        if isinstance(dt.elementType, ArrayType) or _served(F.lit(None), dt.elementType) is None:
+            return None
+        return F.transform(col, lambda e: _served(e, dt.elementType))
+    if kind in ("string", "boolean", "integer", "long", "double"):
+        return col
+    casts = {"short": ("int",), "float": ("double",), "decimal": ("string", "double")}
+    for target in casts.get(kind, ()):
+        col = col.cast(target)
+    return col if kind in casts else None
+
+
 def project_serving_types(df: DataFrame, key: str = "k") -> DataFrame:
     """Columns on their serving types; ``null_key`` flags a null key and
     ``int_overflow`` a bigint outside 32 bits. Columns without a serving type
-    (structs, timestamps) are dropped."""
-    return df.select(
-        F.col(key),
-        F.col("s").cast("int").alias("s"),
-        F.col("i").cast("int").alias("i"),
-        F.col("l"),
-        F.col("f").cast("double").alias("f"),
-        F.col("d"),
-        F.col("m").cast("string").cast("double").alias("m"),
-        F.col("b"),
-        F.col("a"),
-        F.col("scores"),
-        F.col(key).isNull().alias("null_key"),
-        F.coalesce((F.col("l") < INT32_MIN) | (F.col("l") > INT32_MAX), F.lit(False)).alias("int_overflow"),
-    )
+    (structs, maps, timestamps) are dropped."""
+    served = [(f.name, _served(F.col(f.name), f.dataType)) for f in df.schema.fields]
+    overflow = F.lit(False)
+    for f in df.schema.fields:
+        if isinstance(f.dataType, LongType):
+            overflow = overflow | F.coalesce(~F.col(f.name).between(INT32_MIN, INT32_MAX), F.lit(False))
+    columns = [c.alias(name) for name, c in served if c is not None]
+    return df.select(*columns, F.col(key).isNull().alias("null_key"), overflow.alias("int_overflow"))
 
 
 def _as_text(col: Column, dt: DataType) -> Column:
     if isinstance(dt, (ArrayType, StructType)) or dt.typeName() == "map":
-        return F.to_json(col)
+        return F.to_json(col, {"ignoreNullFields": "false"})
+    if width := width_of(dt):
+        return F.coalesce(shortest_text(col, width), col.cast("string"))
     return col.cast("string")
 
 

@@ -1,6 +1,6 @@
 """Approximate monitoring statistics of result tables and exports.
 
-Each uses Spark's mergeable aggregates (HyperLogLog++, quantile summaries), so
+Each uses Spark's mergeable aggregates (theta sketches, quantile summaries), so
 the work is one map-side combined pass whatever the skew of the data.
 """
 
@@ -11,29 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this estimate the distinct count is recomputed exactly.
-EXACT_BELOW = 2000
-
-
-def approx_distinct(df: DataFrame, group: str, col: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, group: str, col: str, size: int = 14) -> DataFrame:
     """Per group, an estimate of the number of distinct ``col`` values.
 
-    HyperLogLog++ with ``rsd`` relative standard error; groups whose estimate is
-    small are counted exactly in a second, equally distributed pass restricted
-    to those groups.
+    A theta sketch keeps ``2**size`` hashes: exact up to about that many values,
+    within 1% beyond.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select(group)
-    exact = (
-        df.join(small, group, "left_semi")
-        .select(group, col)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(col).alias("_exact"))
-    )
-    return est.join(exact, group, "left").select(
-        group, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("est_keys")
-    )
+    sketch = F.theta_sketch_agg(col, size)
+    return df.groupBy(group).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("est_keys"))
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float] = (0.5, 0.9, 0.99),

@@ -118,10 +118,10 @@ def materialize_sql(spark: SparkSession, sql: str, ddl: str | StructType, target
                     fmt: str = "orc", drop: tuple[str, ...] = ()) -> str:
     """Run a saved SELECT into its declared table; returns the new version path.
 
-    Tabs are turned into spaces and one trailing semicolon is allowed, so
-    texts saved for other SQL engines run unchanged.
+    One trailing semicolon is allowed, so texts saved for other SQL engines
+    run unchanged.
     """
-    text = sql.replace("\t", " ").strip()
+    text = sql.strip()
     if text.endswith(";"):
         text = text[:-1]
     df = conform_schema(spark.sql(text), ddl)

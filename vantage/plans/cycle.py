@@ -233,7 +233,7 @@ def _run_one(spark: SparkSession, r: Row, out: str, export_kv: bool) -> tuple[di
             )
     except Exception as exc:
         entry["status"] = "failed"
-        entry["error"] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
+        entry["error"] = f"{type(exc).__name__}: {exc}"
         lines = None
     return entry, lines
 

@@ -23,13 +23,13 @@ from vantage.streaming.common import batch_writer, compact_latest, latest_per_ke
 
 def _stream_summary(events: DataFrame) -> DataFrame:
     act = F.lower(F.col("action"))
-    ev = events.withColumn("_act", act).filter(F.col("_act").isin(*ledger.ACTIONS))
+    ev = events.withColumn("_act", act)
     a = F.col("_act")
     pos = [F.col("event_time"), F.col("event_id")]
     return ev.groupBy("insight").agg(
         F.max(F.when(a.isin("changed", "started"), F.struct(*pos, (a == "changed").alias("value")))).alias("pending_last"),
         F.max(F.when(a.isin("started", "done"), F.struct(*pos, (a == "started").alias("value")))).alias("processing_last"),
-        F.max(F.struct(*pos, a.alias("value"), F.col("run_id"))).alias("last_event"),
+        F.max(F.when(a.isin(*ledger.ACTIONS), F.struct(*pos, a.alias("value"), F.col("run_id")))).alias("last_event"),
         F.collect_set(
             F.when((a == "started") & F.col("run_id").isNotNull(), F.struct(*pos, F.col("run_id")))
         ).alias("started_runs"),
