@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vantage import session
 from vantage.functions.ddl import ddl_to_schema
 from vantage.operators import changes, definitions, export, graph, ledger, sinks, tables
-from vantage.plans import jobs
+from vantage.plans import jobs, saved
 from vantage.sources import definitions as defsrc
 from vantage.sources.tables import WAREHOUSE_TABLES, read_table, register_tables
 
@@ -191,6 +191,7 @@ def write_items_external(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------- materialise --
 
 def _ready_to_run(spark: SparkSession, files: DataFrame, status: DataFrame, markers: DataFrame) -> DataFrame:
+    """Pending definitions whose upstreams are complete, and those upstreams, whose results they read."""
     bundles = defsrc.definition_bundles(files)
     act = definitions.active_definitions(bundles).select("name")
     configs = definitions.normalized_configs(bundles).join(act, "name", "left_semi")
@@ -198,14 +199,15 @@ def _ready_to_run(spark: SparkSession, files: DataFrame, status: DataFrame, mark
     ready = graph.upstream_readiness(act, edges, ledger.completed_names(markers)).filter("ready").select("name")
     levels = graph.dependency_levels(act, edges)
     pending = ledger.pending_insights(status).withColumnRenamed("insight", "name")
+    wanted = pending.join(ready, "name", "left_semi")
+    upstreams = graph.transitive_upstreams(edges).join(wanted, "name", "left_semi").select(F.col("upstream").alias("name"))
     return (
-        bundles.join(configs.select("name", "storage", "insight_key"), "name")
-        .join(ready, "name", "left_semi")
-        .join(pending, "name", "left_semi")
+        bundles.join(configs.select("name", "storage", "insight_key", "depends_on"), "name")
+        .join(wanted.join(act, "name", "left_semi").unionByName(upstreams).distinct(), "name", "left_semi")
         .join(levels, "name")
         .filter(F.col("level").isNotNull())
         .select("name", F.col("query").cast("string").alias("query"), F.col("ddl").cast("string").alias("ddl"),
-                "storage", "insight_key", "level")
+                "storage", "insight_key", "depends_on", "level")
     )
 
 
@@ -213,12 +215,17 @@ def _ready_to_run(spark: SparkSession, files: DataFrame, status: DataFrame, mark
 PARALLEL_DEFINITIONS = 4
 
 
-def _run_one(spark: SparkSession, r: Row, out: str, export_kv: bool) -> tuple[dict, DataFrame | None]:
+def _run_one(spark: SparkSession, r: Row, out: str, export_kv: bool, results: str) -> tuple[dict, DataFrame | None]:
     entry = {"name": r["name"], "level": r["level"], "storage": r["storage"], "status": "materialized",
              "rows": None, "exported_files": None, "error": None}
     lines = None
     try:
-        target = f"{out}/results/{r['name']}"
+        if r["name"] in WAREHOUSE_TABLES:
+            raise ValueError(f"{r['name']} is the name of a source table")
+        for upstream in set(r["depends_on"]) - {None, r["name"], *WAREHOUSE_TABLES}:
+            if session.exists(spark, f"{results}/{upstream}"):
+                tables.scan_table(spark, f"{results}/{upstream}", view=upstream)
+        target = f"{results}/{r['name']}"
         tables.materialize_sql(spark, r["query"], ddl_to_schema(r["ddl"]), target)
         result = tables.scan_table(spark, target, view=r["name"])
         entry["rows"] = result.count()
@@ -238,12 +245,14 @@ def _run_one(spark: SparkSession, r: Row, out: str, export_kv: bool) -> tuple[di
     return entry, lines
 
 
-def run_definitions(spark: SparkSession, todo: list[Row], out: str, items_table: str | None = None) -> list[dict]:
-    """Materialise each definition's SELECT into ``<out>/results/<name>``, level
-    by level; export those stored as key-value and load them all at once.
+def run_definitions(spark: SparkSession, todo: list[Row], out: str, items_table: str | None = None,
+                    results: str | None = None) -> list[dict]:
+    """Materialise each definition's SELECT into ``<results>/<name>``, level by
+    level; export those stored as key-value and load them all at once.
 
-    Each result is registered as a view under its name, so a definition can
-    read its upstreams, which sit on lower levels. Definitions of one level run
+    ``results`` is ``<out>/results`` unless a lasting folder is given. A
+    definition reads its upstreams by name from there, whether this run or an
+    earlier one stored them. Definitions of one level run
     as concurrent Spark jobs. A failing definition is reported and does not
     stop the others. The loop runs over definitions, not rows: each SELECT is
     a distributed Spark job. All exported lines then go through one load, so
@@ -254,7 +263,7 @@ def run_definitions(spark: SparkSession, todo: list[Row], out: str, items_table:
     with ThreadPoolExecutor(max_workers=PARALLEL_DEFINITIONS) as pool:
         for level in levels:
             batch = sorted((r for r in todo if r["level"] == level), key=lambda x: x["name"])
-            for entry, lines in pool.map(lambda r: _run_one(spark, r, out, items_table is not None), batch):
+            for entry, lines in pool.map(lambda r: _run_one(spark, r, out, items_table is not None, results or f"{out}/results"), batch):
                 report.append(entry)
                 if lines is not None:
                     exported.append(lines)
@@ -281,6 +290,20 @@ def materialize_ready_definitions(spark: SparkSession, d: str) -> DataFrame:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def build_on_stored_results(spark: SparkSession, d: str) -> DataFrame:
+    """Spend by market segment, built in two runs: the second reads the first one's stored result by name."""
+    run = session.new_run_dir(spark, "build_on_stored_results")
+    register_tables(spark, d, ("orders", "customer"))
+    steps = (("customer_spend", saved.CUSTOMER_SPEND_DDL, []), ("segment_spend", saved.SEGMENT_SPEND_DDL, ["customer_spend"]))
+    for name, ddl, upstreams in steps:
+        definition = Row(name=name, query=saved.saved_sql(name), ddl=ddl, storage="s3", insight_key=None, depends_on=upstreams, level=0)
+        (outcome,) = run_definitions(spark, [definition], f"{run}/{name}", results=f"{run}/results")
+        if outcome["error"]:
+            raise RuntimeError(outcome["error"])
+        spark.catalog.dropTempView(name)
+    return tables.read_table(spark, f"{run}/results/segment_spend")
+
+
 def full_refresh_cycle(spark: SparkSession, d: str) -> DataFrame:
     """One scheduled cycle end to end: change detection, run list,
     materialisation, export and load, and closing the runs.

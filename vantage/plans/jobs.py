@@ -278,6 +278,21 @@ def nation_revenue_rollup(spark: SparkSession, d: str) -> DataFrame:
     return _materialize(spark, d, "nation_revenue_rollup", saved.NATION_REVENUE_ROLLUP_DDL)
 
 
+def order_mix_cube(spark: SparkSession, d: str) -> DataFrame:
+    """Orders and revenue by year, priority and segment, with every subtotal (cube)."""
+    return _materialize(spark, d, "order_mix_cube", saved.ORDER_MIX_CUBE_DDL)
+
+
+def lasting_supply_pairs(spark: SparkSession, d: str, year_a: int = 1999, year_b: int = 2000) -> DataFrame:
+    """Customers and suppliers that traded in both years (set intersection)."""
+    return _materialize(spark, d, "lasting_supply_pairs", saved.LASTING_SUPPLY_PAIRS_DDL, year_a=year_a, year_b=year_b)
+
+
+def definition_change_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every fingerprint of each definition, with the first and last pass that saw it."""
+    return changes.fingerprint_spans(read_table(spark, d, "fingerprint_history"))
+
+
 def top_customers_per_segment(spark: SparkSession, d: str) -> DataFrame:
     """Top three customers by balance per market segment (ranking window)."""
     return _materialize(spark, d, "top_customers_per_segment", saved.TOP_CUSTOMERS_PER_SEGMENT_DDL)

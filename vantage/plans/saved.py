@@ -30,4 +30,11 @@ TOP_CUSTOMERS_PER_SEGMENT_DDL = "segment string,\nrank int,\nc_custkey bigint,\n
 LATE_SHIPMENT_SHARE_DDL = "o_orderpriority string,\nlines bigint,\nlate_lines bigint,\nlate_share double\n"
 CUSTOMER_MOVING_SPEND_DDL = "o_orderkey bigint,\no_custkey bigint,\norder_seq int,\nmoving_avg double\n"
 LAPSED_CUSTOMERS_DDL = "c_custkey bigint,\nc_name string\n"
+ORDER_MIX_CUBE_DDL = (
+    "order_year int,\npriority string,\nsegment string,\nall_years boolean,\nall_priorities boolean,\n"
+    "all_segments boolean,\norders bigint,\nrevenue decimal(18,2)\n"
+)
+LASTING_SUPPLY_PAIRS_DDL = "o_custkey bigint,\nl_suppkey bigint\n"
+CUSTOMER_SPEND_DDL = "custkey bigint,\norders bigint,\nspend decimal(18,2)\n"
+SEGMENT_SPEND_DDL = "segment string,\ncustomers bigint,\norders bigint,\nspend decimal(18,2)\n"
 CONFORM_ORDERS_DDL = "order_id bigint,\ncustomer string,\namount decimal(18,2),\nday date\n"
