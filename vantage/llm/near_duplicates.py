@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from vantage.llm.components import UnionFind, components
 from vantage.llm.hashing import mix, shingle_hashes, word_hashes
@@ -67,7 +68,7 @@ def _bands(slots: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-@F.arrow_udf("n_shingles long, digest binary, bands array<long>")
+@F.arrow_udf(StructType().add("n_shingles", LongType()).add("digest", BinaryType()).add("bands", ArrayType(LongType())))
 def _sketch(texts: pa.Array) -> pa.Array:
     counts, digests, bands, waiting, size = [], [], [], [], 0
     for at, text in enumerate(texts, 1):

@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from vantage.llm.hashing import PIECE, Substrings
 from vantage.session import new_run_dir
@@ -180,7 +181,7 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, width: int = 400)
     return spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-@F.arrow_udf("kept binary, removed long, runs long")
+@F.arrow_udf(StructType().add("kept", BinaryType()).add("removed", LongType()).add("runs", LongType()))
 def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """A text without its spans, as UTF-8 bytes, with the bytes removed and in how many runs."""
     kept, removed, runs = [], [], []

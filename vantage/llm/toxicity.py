@@ -94,17 +94,21 @@ def fit(sample: pd.DataFrame, dims: int = 3, passes: int = 3, steps: int = 30, l
 
 
 def _bar(model: SubwordModel, sample: pd.DataFrame) -> float:
-    """The logit that best parts clean from toxic texts; a wrongly rejected text counts three times."""
+    """The logit that best parts clean from toxic texts; a wrongly rejected text counts three times.
+
+    It lies above that of an empty window, so words never met in training do not make a text toxic.
+    """
     chance, labels = model.scores(sample.text).to_numpy(), sample.label.to_numpy()
+    least = model.bias + 0.5
     if len(set(labels)) < 2:
-        return 0.0
+        return max(0.0, least)
     logits = np.log(chance / (1 - chance))
     bars = np.sort(logits)
     bars = (bars[1:] + bars[:-1]) / 2
     missed = np.searchsorted(np.sort(logits[labels == 1]), bars) / (labels == 1).sum()
     wrong = 1 - np.searchsorted(np.sort(logits[labels == 0]), bars) / (labels == 0).sum()
     cost = missed + 3 * wrong
-    return float(np.median(bars[cost == cost.min()]))
+    return max(least, float(np.median(bars[cost == cost.min()])))
 
 
 def _fit(sample: pd.DataFrame, dims: int, passes: int, steps: int, least: int, decay: float) -> SubwordModel:
