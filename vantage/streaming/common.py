@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 from vantage import session
 
 
-def read_file_stream(spark: SparkSession, source: str, schema: StructType, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files arriving in ``source``, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+def read_file_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files arriving in ``source``, oldest first; ``max_files`` bounds a micro-batch."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
 
 
 def batch_writer(out: str) -> Callable[[DataFrame, int], None]:

@@ -51,7 +51,7 @@ def _fingerprint_rows(folders: DataFrame) -> DataFrame:
 
 
 def start_definition_stream(spark: SparkSession, source: str, schema: StructType, checkpoint: str, out: str,
-                            max_files: int = 1) -> StreamingQuery:
+                            max_files: int | None = None) -> StreamingQuery:
     """Process every definition-listing file now in ``source``."""
     files = read_file_stream(spark, source, schema, max_files)
 

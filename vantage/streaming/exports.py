@@ -22,7 +22,7 @@ WINNER_SCHEMA = "insight_name string, item_key string, input_file string, line_n
 
 
 def start_export_load_stream(spark: SparkSession, source: str, schema: StructType, events: DataFrame,
-                             checkpoint: str, out: str, max_files: int = 1) -> StreamingQuery:
+                             checkpoint: str, out: str, max_files: int | None = None) -> StreamingQuery:
     """Process every export-line file now in ``source``; winners go to
     ``out/winners`` and bad lines to ``out/quarantine``, one folder per batch."""
     lines = read_file_stream(spark, source, schema, max_files)

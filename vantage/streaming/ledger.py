@@ -37,7 +37,7 @@ def _stream_summary(events: DataFrame) -> DataFrame:
 
 
 def start_ledger_stream(spark: SparkSession, source: str, schema: StructType, checkpoint: str, out: str,
-                        max_files: int = 1) -> StreamingQuery:
+                        max_files: int | None = None) -> StreamingQuery:
     """Process every event file now in ``source``; restartable from ``checkpoint``."""
     events = read_file_stream(spark, source, schema, max_files)
     return (
