@@ -37,7 +37,7 @@ def ranks():
 def test_tokens_equal_the_tiktoken_library(spark, ranks):
     rng = random.Random(3)
     odd = ["".join(rng.choice(" '\n\tsStrevlmd.,19é½中🙂 ") for _ in range(rng.randint(0, 30))) for _ in range(300)]
-    texts = ["", None, " ", "a" * 500, "  \n x", "it's we'll", prose(1), *odd]
+    texts = ["", None, " ", "a" * 20_001, "ab" * 5_000 + "a" * 5_000, "  \n x", "it's we'll", prose(1), *odd]
     encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = documents(spark, texts).select("text", byte_pairs.token_ids(F.col("text"), ranks).alias("ids")).collect()
     assert all(r.ids == encoding.encode_ordinary(r.text or "") for r in rows)

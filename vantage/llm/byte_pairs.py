@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding, run as DuckDB queries inside each task.
 
 A text is split into pieces (words with their leading space, numbers, runs of
-symbols or white space). Every piece that a task has not met before becomes rows
+symbols or white space). Every piece that a worker has not met before becomes rows
 of token and position. A recursive query joins neighbouring tokens to the merge
-table and contracts the leftmost pair of lowest rank in each piece until no pair
-is left. Decoding joins ids to their bytes and aggregates them in order.
+table and contracts the pairs of lowest rank in each piece, from left to right,
+until no pair is left. (One step may take all of them, as every token of a trained
+vocabulary is what its own bytes merge into.) Decoding joins ids to their bytes and aggregates them in order.
 
 Null texts are empty and have no tokens.
 """
@@ -12,6 +13,7 @@ Null texts are empty and have no tokens.
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import unicodedata
 from collections.abc import Iterator
@@ -24,30 +26,33 @@ from pyspark.sql import functions as F
 
 from vantage.llm.hashing import PerProcess, Substrings
 
-#: Pieces a task remembers, and bytes of text it encodes at a time.
-REMEMBERED = 600_000
+#: Pieces a worker remembers, and bytes of text it encodes at a time.
+REMEMBERED = 3_000_000
 BLOCK = 2 << 20
 _WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _LETTER, _NUMBER, _SPACE, _OTHER = range(4)
 
-#: A score orders pairs by rank, then by place.
+#: A step gives every token its number in the piece, picks every second pair in each run of the least ones, and joins those.
 _CONTRACT = """
 WITH RECURSIVE step AS (
   SELECT piece, place, token, following, false AS done FROM start
   UNION ALL
-  SELECT piece, place,
-         CASE WHEN score = least THEN merged ELSE token END,
-         CASE WHEN score = least THEN after_next WHEN next_score = least THEN next_merged ELSE following END,
-         least IS NULL
-  FROM (SELECT *, min(score) OVER near AS least, lag(score) OVER near AS last_score, lead(score) OVER near AS next_score,
-               lead(merged) OVER near AS next_merged, lead(following) OVER near AS after_next
-        FROM (SELECT piece, place, token, following, merged, (merged::BIGINT << 32) + place AS score
-              FROM step LEFT JOIN merges ON token = first AND following = second WHERE NOT done)
-        WINDOW near AS (PARTITION BY piece ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
-  WHERE least IS NULL OR last_score IS DISTINCT FROM least)
+  SELECT piece, place, becomes, CASE WHEN here THEN second_next ELSE next END, least IS NULL
+  FROM (SELECT piece, place, becomes, here, least, lag(here, 1, false) OVER near AS gone,
+               lead(becomes) OVER near AS next, lead(becomes, 2) OVER near AS second_next
+        FROM (SELECT piece, place, least, here, CASE WHEN here THEN merged ELSE token END AS becomes
+              FROM (SELECT *, coalesce(merged = least, false)
+                              AND (number - max(CASE WHEN merged = least THEN 0 ELSE number END) OVER near) % 2 = 1 AS here
+                    FROM (SELECT piece, place, token, merged, min(merged) OVER (PARTITION BY piece) AS least, row_number() OVER near AS number
+                          FROM step LEFT JOIN merges ON token = first AND following = second
+                          WHERE NOT done
+                          WINDOW near AS (PARTITION BY piece ORDER BY place))
+                    WINDOW near AS (PARTITION BY piece ORDER BY place)))
+        WINDOW near AS (PARTITION BY piece ORDER BY place))
+  WHERE NOT gone)
 SELECT piece, place, token FROM step WHERE done
 """
-_DECODE = "SELECT text, string_agg(letters, '' ORDER BY place) AS letters FROM ids GROUP BY text"
+_DECODE = "SELECT text, string_agg(letters, '') AS letters FROM (FROM ids ORDER BY text, place) GROUP BY text"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -89,7 +94,7 @@ def piece_starts(text: str) -> np.ndarray:
     quotes = quotes[begins[quotes]]
     padded = np.append(codes, [0, 0, 0])
     one, two = padded[quotes + 1], padded[quotes + 2]
-    short = np.isin(one, [ord(c) for c in "stmd"])
+    short = (one[:, None] == [ord(c) for c in "stmd"]).any(axis=1)
     long = ((one == ord("r")) | (one == ord("v"))) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
     begins[quotes[short | long] + 1] = False
     begins[quotes[short] + 2] = True
@@ -114,7 +119,7 @@ class Codec:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[int, int] = {}
+        self.known, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
 
     def _contract(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +158,9 @@ class Codec:
             counts.append(len(starts))
             hashes.append(Substrings(raw).between(starts, bounds[-1][1:]) if len(starts) else np.empty(0, np.uint64))
         used, first, index = np.unique(np.concatenate([*hashes, np.empty(0, np.uint64)]), return_index=True, return_inverse=True)
-        found = np.array([self.places.get(h, -1) for h in used.tolist()], np.int64)
+        at = np.searchsorted(self.known, used)
+        found = np.append(self.places, -1)[at]
+        found[np.append(self.known, np.uint64(0))[at] != used] = -1
         new = np.flatnonzero(found < 0)
         if len(new):
             text_ends = np.cumsum(counts)
@@ -162,7 +169,7 @@ class Codec:
             pieces = [datas[t][bounds[t][i] : bounds[t][i + 1]] for t, i in zip(owner.tolist(), inside.tolist(), strict=True)]
             tokens, sizes = self._contract(pieces)
             found[new] = len(self.places) + np.arange(len(new))
-            self.places.update(zip(used[new].tolist(), found[new].tolist(), strict=True))
+            self.known, self.places = np.insert(self.known, at[new], used[new]), np.insert(self.places, at[new], found[new])
             self.ids, self.sizes = [np.concatenate([*self.ids, tokens])], [np.concatenate([*self.sizes, sizes])]
         sizes, ends = self.sizes[0], np.cumsum(self.sizes[0])
         piece = found[index]
@@ -182,6 +189,12 @@ class Codec:
         return out
 
 
+@functools.lru_cache(maxsize=1)
+def _codec(ranks: tuple[tuple[bytes, int], ...]) -> Codec:
+    """The codec of a worker process, whose tasks share the pieces met so far."""
+    return Codec(dict(ranks))
+
+
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
     waiting, size = [], 0
     for text in texts:
@@ -196,10 +209,11 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
 
 def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
     """The token ids of a text, as ``array<int>``."""
+    vocabulary = tuple(ranks.items())
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(ranks)
+        codec = _codec(vocabulary)
         for texts in batches:
             found = [ids for block in _blocks(texts) for ids in codec.encode(block)]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
@@ -210,10 +224,11 @@ def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
 
 def round_trip(text: Column, ranks: dict[bytes, int]) -> Column:
     """Encode and decode again: ``n_tokens`` and the SHA-256 of the ids (32-bit little-endian) and of the decoded bytes."""
+    vocabulary = tuple(ranks.items())
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(ranks)
+        codec = _codec(vocabulary)
         for texts in batches:
             counts, ids, decoded = [], [], []
             for block in _blocks(texts):
