@@ -1,10 +1,12 @@
 """Physical plans: work stays on the JVM, scans read only needed columns."""
 
 import inspect
+import re
 
 import pytest
 
-from vantage.plans import jobs
+from vantage.plans import jobs, saved
+from vantage.sources.tables import register_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -22,7 +24,9 @@ def test_no_python_stage(spark, sf0001, name):
 
 
 def test_scans_are_pruned(spark, sf0001):
-    plan = _plan(jobs.late_shipment_share(spark, sf0001))
-    assert "ReadSchema: struct<l_orderkey:bigint,l_shipdate:timestamp_ntz>" in plan or "orc" in plan.lower()
+    register_tables(spark, sf0001, ("orders", "lineitem"))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", _plan(spark.sql(saved.saved_sql("late_shipment_share"))))
+    columns = sorted(re.sub(r"#\d+L?", "", scan) for scan in scans)
+    assert columns == ["l_orderkey,l_shipdate", "o_orderkey,o_orderdate,o_orderpriority"]
     plan = _plan(jobs.serve_lookup_requests(spark, sf0001))
     assert "written_at" not in plan

@@ -10,12 +10,13 @@ as a DataFrame.
 from __future__ import annotations
 
 import json
-import os
+import re
 import sys
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ class ItemWriter:
 
 
 class JsonLinesStore(ItemWriter):
-    """A key-value store kept as JSON-lines files in a shared folder.
+    """A key-value store kept as JSON-lines files in a shared folder, on any
+    filesystem that Arrow opens by its URI (``s3a:`` is read as ``s3:``).
 
     Each task attempt writes its own file, so a retried task never mixes its
     output with the failed attempt's; readers take the last write per key.
@@ -47,9 +49,10 @@ class JsonLinesStore(ItemWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
-        os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"part-{part:05d}-{attempt}-{uuid.uuid4().hex[:8]}.jsonl")
-        self.out = open(self.path, "w", encoding="utf-8")
+        store, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", folder)))
+        store.create_dir(root)
+        self.path = f"{root}/part-{part:05d}-{attempt}-{uuid.uuid4().hex[:8]}.jsonl"
+        self.out = store.open_output_stream(self.path)
         self.key_cols = key_cols
         self.item_col = item_col
 
@@ -64,7 +67,7 @@ class JsonLinesStore(ItemWriter):
                 failed += 1
                 continue
             key = {c: rec[c] for c in self.key_cols}
-            self.out.write(json.dumps({"key": key, "item": item}) + "\n")
+            self.out.write((json.dumps({"key": key, "item": item}) + "\n").encode())
         return failed
 
     def close(self) -> None:

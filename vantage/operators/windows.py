@@ -37,8 +37,9 @@ def running_mean(df: DataFrame, key: str, order: Sequence[Column], value: str, f
     """
     session.shared_dir(df.sparkSession)
     back = frame - 1
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, F.col(key), *order).withColumn("_pid", F.spark_partition_id())
+    # Without a number, adaptive execution fits the partitions to the data.
+    number = [partitions] if partitions else []
+    ranged = df.repartitionByRange(*number, F.col(key), *order).withColumn("_pid", F.spark_partition_id())
     piece = Window.partitionBy("_pid", key).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(piece)).checkpoint(eager=True)
 

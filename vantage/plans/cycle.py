@@ -23,9 +23,6 @@ from vantage.plans import jobs, saved
 from vantage.sources import definitions as defsrc
 from vantage.sources.tables import WAREHOUSE_TABLES, read_table, register_tables
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
 
 # --------------------------------------------------------- change pass --
 
@@ -147,23 +144,20 @@ def run_load(spark: SparkSession, lines: DataFrame, events: DataFrame, items_tab
 def load_classified(spark: SparkSession, classified: DataFrame, names: DataFrame, items_table: str,
                     out: str) -> DataFrame:
     """The load steps over already classified lines (see ``run_load``)."""
-    classified = classified.persist()
-    try:
-        bad = classified.filter((F.col("outcome") != "parsed") | F.col("reason").isNotNull()).select(
-            "input_file", "line_no", "insight_name", F.coalesce("reason", "outcome").alias("reason"), "line"
-        )
-        tables.write_version(bad, f"{out}/quarantine")
-        report = export.quality_summary(classified, names).select(
-            "insight_name",
-            F.col("stored").alias("loaded"),
-            (F.col("short") + F.col("malformed") + F.col("rejected")).alias("failed"),
-        )
-        tables.write_version(report, f"{out}/report")
-        base = tables.read_table(spark, items_table)
-        store = export.upsert_by_key(base, export.latest_items(classified))
-        tables.replace_table(store, items_table)
-    finally:
-        classified.unpersist()
+    classified = spark.read.orc(tables.write_version(classified, f"{out}/classified"))
+    bad = classified.filter((F.col("outcome") != "parsed") | F.col("reason").isNotNull()).select(
+        "input_file", "line_no", "insight_name", F.coalesce("reason", "outcome").alias("reason"), "line"
+    )
+    tables.write_version(bad, f"{out}/quarantine")
+    report = export.quality_summary(classified, names).select(
+        "insight_name",
+        F.col("stored").alias("loaded"),
+        (F.col("short") + F.col("malformed") + F.col("rejected")).alias("failed"),
+    )
+    tables.write_version(report, f"{out}/report")
+    base = tables.read_table(spark, items_table)
+    store = export.upsert_by_key(base, export.latest_items(classified))
+    tables.replace_table(store, items_table)
     return tables.read_table(spark, items_table)
 
 
@@ -180,7 +174,7 @@ def write_items_external(spark: SparkSession, d: str) -> DataFrame:
     """Push the latest export items to an external key-value store, one
     client per partition; returns written and failed counts per partition."""
     run = session.new_run_dir(spark, "write_items_external")
-    folder = _local_path(f"{run}/store")
+    folder = f"{run}/store"
     items = export.latest_items(jobs.classified_export_lines(spark, d)).select(
         "insight_name", "item_key", F.col("line").alias("item")
     )
@@ -305,8 +299,9 @@ def build_on_stored_results(spark: SparkSession, d: str) -> DataFrame:
 
 
 def full_refresh_cycle(spark: SparkSession, d: str) -> DataFrame:
-    """One scheduled cycle end to end: change detection, run list,
-    materialisation, export and load, and closing the runs.
+    """One scheduled cycle end to end: loading the export files announced
+    since the last one, change detection, run list, materialisation, export
+    and load, and closing the runs.
 
     Returns one row per definition on the run list with its outcome. Runs
     that materialised get a started and a done transition (with a fresh run
@@ -322,6 +317,8 @@ def full_refresh_cycle(spark: SparkSession, d: str) -> DataFrame:
     items = f"{state}/served_items"
     tables.write_version(jobs.load_served_items(spark, d).select("insight_name", "item_key", "item"), items)
 
+    run_load(spark, jobs.load_export_lines(spark, d), jobs.load_events_table(spark, d), items, f"{run}/announced")
+
     typed = run_change_pass(spark, files, state)
     status = typed.select("insight", F.when(F.col("pending"), F.lit("PENDING")).alias("status"))
     configs = definitions.normalized_configs(defsrc.definition_bundles(files))

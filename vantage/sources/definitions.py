@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vantage import session
+
 CONFIG_FILE = "config.json"
 
 
@@ -20,8 +22,12 @@ def read_definition_files(spark: SparkSession, root: str) -> DataFrame:
     Returns the listing shape the other functions take:
     ``path, modified_at, length, content``. Spark's binary file source reads
     the objects in parallel; it skips empty files and folders starting with
-    ``_``, which can never hold a runnable definition anyway.
+    ``_``, which can never hold a runnable definition anyway. ``root``
+    is the folder ``input``, one inside it, or the one that holds it; any other
+    raises a ValueError.
     """
+    if "/input/" not in f"{root}/" and not session.exists(spark, f"{root}/input"):
+        raise ValueError(f"{root!r} neither is nor holds a folder named input")
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
