@@ -90,6 +90,30 @@ def test_edited_benchmark_items_are_found(spark):
     assert {r.doc_id: (r.first_word, r.last_word) for r in found}[0] == (120, 159)
 
 
+@pytest.mark.parametrize("every", [4, 5, 6])
+@pytest.mark.parametrize("verbatim", [0, 3])
+def test_often_edited_benchmark_items_are_found(spark, every, verbatim):
+    item = prose(11, 40).split()
+    edited = [w if i % every else "other" for i, w in enumerate(item, 1)]
+    texts = [prose(14) + " " + " ".join(edited) + " " + prose(15), prose(16), *[" ".join(item)] * verbatim]
+    found = decontaminate.leaked_items(documents(spark, texts), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {0, *range(2, 2 + verbatim)}
+
+
+def test_score_bound_loses_no_copy(monkeypatch):
+    items = [(i, prose(i, 5 + i)) for i in range(40)] + [(90, "kaban lofil"), (91, "the " * 9)]
+    rng = random.Random(4)
+    cut = [" ".join(w for w in text.split()[rng.randint(0, 3) :] if rng.random() < 0.9) for _, text in items]
+    texts = [" ".join(rng.sample(cut, 5) + [prose(i, 30)]) for i in range(60)] + ["", "the", "the " * 500]
+    words = [decontaminate.word_hashes(text, decontaminate.WORDS) for text in texts]
+    seeds = decontaminate.Seeds(items)
+    got = [sorted(seeds.leaks(w, 0.45)) for w in words]
+    monkeypatch.setattr(decontaminate, "HITS", 50)
+    assert [sorted(seeds.leaks(w, 0.45)) for w in words] == got
+    monkeypatch.setattr(decontaminate.Seeds, "_bound", lambda self, known, places, length, owner, begin: 2 * self.sizes[owner])
+    assert [[i for i, *_ in sorted(seeds.leaks(w, 0.45))] for w in words] == [[i for i, *_ in g] for g in got] and sum(map(len, got)) > 200
+
+
 def test_nearest_vectors_match_brute_force(spark):
     points = np.random.default_rng(1).normal(size=(300, 8))
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)] + [(900 + i, [1.0] * 8) for i in range(9)]

@@ -1,9 +1,9 @@
 """Test items that leaked into training texts, word for word or edited.
 
-Three-word runs of the items are counted in the corpus, and each item keeps its
-rarer half as seeds: an edited copy still holds some of them, ordinary text hardly
-ever does. Where a text holds a seed, Smith-Waterman alignment scores the words
-around it against the item.
+Every three-word run of an item is a seed: an edited copy is found as long as three
+words in a row are left of it. Ordinary text holds seeds too, so where a text holds
+one, the words around it first give a bound on the score. Only where the bound is high
+enough does Smith-Waterman alignment score them against the item.
 
 Case and punctuation are ignored. Null and blank texts match nothing. Items go
 through in blocks of bounded size, so their number is not limited.
@@ -24,6 +24,8 @@ from vantage.llm.hashing import LOWER, shingle_hashes, word_hashes
 SEED = 3
 #: Bytes of items that are sent to every task at a time.
 BLOCK = 16 << 20
+#: Seeds or words that one step over a text looks at together, which bounds its memory.
+HITS = 1 << 20
 WORDS = LOWER.translate(bytes(0x20 if chr(b) in ".,;:!?\"'()[]{}*_#%$&|-" else b for b in range(256)))
 
 
@@ -43,34 +45,46 @@ def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _slack(size):
+    """How many words a copy of an item of ``size`` words may be shifted by edits."""
+    return 4 + size // 4
+
+
+def _window(begin, size):
+    """First word, and the one after the last, of the text in which a copy that begins near ``begin`` is sought."""
+    return begin - _slack(size), begin + size + 2 * _slack(size)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of every range, one range after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def _unique_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return a[new], b[new]
+
+
 class Seeds:
-    """Three-word runs of the items, looked up in texts."""
+    """Short runs of the items' words, looked up in texts."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(item, words) for item, text in items if len(words := word_hashes(text, WORDS))]
+        self.sizes = np.array([len(words) for _, words in self.items], np.int64)
+        self.words = np.concatenate([*(words for _, words in self.items), np.empty(0, np.uint64)])
         runs = [shingle_hashes(words, SEED) for _, words in self.items]
-        self.hashes = np.concatenate([*runs, np.empty(0, np.uint64)])
-        self.owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-        self.place = np.concatenate([*(np.arange(len(r)) for r in runs), np.empty(0, np.int64)])
-        self._index()
-
-    def _index(self) -> None:
-        order = np.argsort(self.hashes, kind="stable")
-        self.hashes, self.owner, self.place = self.hashes[order], self.owner[order], self.place[order]
+        hashes = np.concatenate([*runs, np.empty(0, np.uint64)])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])[order]
+        self.place = np.concatenate([*(np.arange(len(r)) for r in runs), np.empty(0, np.int64)])[order]
+        self.equal = np.searchsorted(self.hashes, self.hashes, "right") - np.arange(len(order))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.hashes >> np.uint64(44)] = True
 
-    def keep_rarer_half(self, counts: dict[int, int]) -> None:
-        """Drop the seeds of each item that more texts hold than half of its others."""
-        seen = np.array([counts.get(h, 0) for h in self.hashes.view(np.int64).tolist()], np.int64)
-        order = np.lexsort((self.place, seen, self.owner))
-        sizes = np.bincount(self.owner, minlength=len(self.items))
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = rank < (sizes[self.owner] + 1) // 2
-        self.hashes, self.owner, self.place = self.hashes[kept], self.owner[kept], self.place[kept]
-        self._index()
-
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Text positions that hold a seed, and the first seed equal to each."""
         runs = shingle_hashes(words, SEED)
@@ -79,22 +93,59 @@ class Seeds:
         found = self.hashes[np.minimum(seed, len(self.hashes) - 1)] == runs[at] if len(self.hashes) else np.zeros(len(at), bool)
         return at[found], seed[found]
 
+    def candidates(self, words: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items that may score ``least``, and where in the text each would begin."""
+        at, seed = self.find(words)
+        if not len(at):
+            return
+        known, rank = np.unique(words, return_inverse=True)
+        places = np.sort(rank * len(words) + np.arange(len(words)))
+        ends = np.cumsum(self.equal[seed])
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(ends // HITS)) + 1):
+            owner, begin = _unique_pairs(*self._owners(at[part], seed[part]))
+            step = max(1, HITS // int(self.sizes[owner].max()))
+            for k in range(0, len(owner), step):
+                o, b = owner[k : k + step], begin[k : k + step]
+                fits = self._bound(known, places, len(words), o, b) / (2 * self.sizes[o]) >= least
+                yield o[fits], b[fits]
+
+    def _owners(self, at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every item that holds one of the seeds, and where it would begin."""
+        every = _ranges(seed, self.equal[seed])
+        return self.owner[every], np.repeat(at, self.equal[seed]) - self.place[every]
+
+    def _bound(self, known: np.ndarray, places: np.ndarray, length: int, owner: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """A score that no alignment of the item around ``begin`` exceeds.
+
+        A word of the item that is near in the text earns 2 at most, any other costs 1
+        at least. The best stretch of the item under these terms is the bound.
+        """
+        sizes = self.sizes[owner]
+        low, high = (np.repeat(np.clip(x, 0, length), sizes) for x in _window(begin, sizes))
+        own = self.words[_ranges((np.cumsum(self.sizes) - self.sizes)[owner], sizes)]
+        rank = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        after = np.searchsorted(places, rank * length + low)
+        near = (known[rank] == own) & (after < len(places)) & (places[np.minimum(after, len(places) - 1)] < rank * length + high)
+        gain = np.where(near, 2, -1)
+        # Each item's sums lie below all of the item before it, so that the running minimum starts anew.
+        total = np.cumsum(gain) - np.repeat(np.arange(len(sizes)), sizes) * (5 * int(sizes.max()) + 1)
+        return np.maximum.reduceat(total - np.minimum.accumulate(total - gain), np.cumsum(sizes) - sizes)
+
     def leaks(self, words: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
         """Item, score from 0 to 1, and first and last word of its best copy in the text."""
-        near: dict[int, list[int]] = {}
-        for at, seed in zip(*(x.tolist() for x in self.find(words)), strict=True):
-            hashed = self.hashes[seed]
-            while seed < len(self.hashes) and self.hashes[seed] == hashed:
-                near.setdefault(int(self.owner[seed]), []).append(at - int(self.place[seed]))
-                seed += 1
+        near: dict[int, set[int]] = {}
+        for owners, begins in self.candidates(words, least):
+            for owner, begin in zip(owners.tolist(), begins.tolist(), strict=True):
+                near.setdefault(owner, set()).add(begin)
         for owner, begins in near.items():
             item, own = self.items[owner]
-            slack, done, best = 4 + len(own) // 4, -1, (0.0, 0, 0)
+            slack, done, best = _slack(len(own)), -1 - len(own), (0.0, 0, 0)
             for begin in sorted(begins):
                 if begin <= done:
                     continue
-                low, done = max(0, begin - slack), begin + slack // 2
-                part = words[low : begin + len(own) + 2 * slack]
+                low, high = _window(begin, len(own))
+                low, done = max(0, low), begin + slack // 2
+                part = words[low:high]
                 score, end = align(part, own)
                 if score / (2 * len(own)) > best[0]:
                     _, length = align(part[:end][::-1], own[::-1])
@@ -118,23 +169,11 @@ def _leaks_of(documents: DataFrame, benchmark: DataFrame, least: float) -> DataF
     items = sorted((r.item_id, r.text) for r in benchmark.dropna(subset=["item_id", "text"]).distinct().collect())
     seeds = Seeds(items)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds.hashes), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[np.unique(seeds.find(word_hashes(text.as_py(), WORDS))[1])] += 1
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seeds.hashes[held].view(np.int64)), pa.array(total[held])], ["seed", "texts"])
-
-    counted = documents.select("text").mapInArrow(count, "seed long, texts long").groupBy("seed").agg(F.sum("texts").alias("texts"))
-    rare = Seeds(items)
-    rare.keep_rarer_half({r.seed: r.texts for r in counted.collect()})
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "item_id", "score", "first_word", "last_word"]
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
         for batch in batches:
-            rows = [(doc.as_py(), *leak) for doc, text in zip(batch["doc_id"], batch["text"], strict=True) for leak in rare.leaks(word_hashes(text.as_py(), WORDS), least)]
+            rows = [(doc.as_py(), *leak) for doc, text in zip(batch["doc_id"], batch["text"], strict=True) for leak in seeds.leaks(word_hashes(text.as_py(), WORDS), least)]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
