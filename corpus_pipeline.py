@@ -28,10 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest ``doc_id``; rows without an id stay."""
-    groups = near_duplicates.near_duplicates(spark, docs)
-    dropped = groups.filter("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, that with the smallest ``doc_id``; rows without an id come last.
+
+    Rows with the same id and text are one document, and so are rows without an id that have the same text.
+    """
+    keyed = docs.withColumn("_key", repeated_text.row_key(docs))
+    unique = keyed.select(F.col("_key").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    groups = near_duplicates.near_duplicates(spark, unique).select(F.col("doc_id").alias("_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = keyed.select("_key", "doc_id").distinct().join(groups, "_key").groupBy("component_id").agg(first.alias("first"))
+    return keyed.dropDuplicates(["_key"]).join(kept.select("first._key"), "_key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
