@@ -58,10 +58,13 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, for the vocabulary in the folder ``TOKENIZER_DIR``."""
+    """Token ids of every document, for the vocabulary in the folder ``TOKENIZER_DIR``.
+
+    ``exact`` tells whether the ids decode to the very bytes of the text.
+    """
     ranks = byte_pairs.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    ids = docs.select("doc_id", "lang", "source", byte_pairs.token_ids(F.col("text"), ranks).alias("ids"))
-    return ids.withColumn("n_tokens", F.size("ids"))
+    coded = docs.select("doc_id", "lang", "source", byte_pairs.verified_ids(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"), "coded.exact")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

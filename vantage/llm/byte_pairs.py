@@ -207,6 +207,11 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
         yield waiting
 
 
+def _lists(found: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)]), pa.int32()))
+
+
 def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
     """The token ids of a text, as ``array<int>``."""
     vocabulary = tuple(ranks.items())
@@ -216,8 +221,25 @@ def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
         codec = _codec(vocabulary)
         for texts in batches:
             found = [ids for block in _blocks(texts) for ids in codec.encode(block)]
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)]), pa.int32()))
+            yield _lists(found)
+
+    return encode(text)
+
+
+def verified_ids(text: Column, ranks: dict[bytes, int]) -> Column:
+    """The token ids of a text, and whether they decode to exactly its bytes (``ids, exact``)."""
+    vocabulary = tuple(ranks.items())
+
+    @F.arrow_udf("ids array<int>, exact boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(vocabulary)
+        for texts in batches:
+            ids, exact = [], []
+            for block in _blocks(texts):
+                found = codec.encode(block)
+                ids += found
+                exact += [data == text.encode() for data, text in zip(codec.decode(found), block, strict=True)]
+            yield pa.StructArray.from_arrays([_lists(ids), pa.array(exact, pa.bool_())], ["ids", "exact"])
 
     return encode(text)
 
