@@ -182,3 +182,12 @@ def test_fixity_audit_names_damaged_records(spark):
     assert {(r.record_id, r.fault) for r in fixity.audit(spark, placed, replica).collect()} == {(3, "missing"), (70, "altered")}
     assert fixity.audit(spark, placed, placed).count() == 0
     assert fixity.audit(spark, placed.limit(0), placed).count() == 101
+
+
+def test_fixity_audit_covers_records_without_an_archive(spark):
+    rows = [(None if i % 2 else 1, i, bytearray(f"record {i}".encode() * 20_000)) for i in range(20)]
+    placed = fixity.place_records(spark.createDataFrame(rows, "archive long, record_id long, content binary"))
+    damaged = F.when(F.col("record_id") == 7, F.lit(bytearray(b"damaged"))).otherwise(F.col("content"))
+    found = fixity.audit(spark, placed.filter("record_id != 5"), placed.filter("record_id != 3").withColumn("content", damaged)).collect()
+    assert {(r.archive, r.record_id, r.fault) for r in found} == {(None, 3, "missing"), (None, 5, "added"), (None, 7, "altered")}
+    assert fixity.audit(spark, placed, placed).count() == 0

@@ -7,7 +7,8 @@ roots down: only the ranges under a mismatch are looked at again, so an intact
 archive costs one comparison.
 
 A null content counts as its own value, unlike an empty one. Records that repeat
-in the same place are hashed as often as they occur. Empty replicas report every
+in the same place are hashed as often as they occur. Records without an archive
+are audited as one archive of their own. Empty replicas report every
 record of the other one.
 """
 
@@ -51,6 +52,12 @@ def _joined(nodes: DataFrame, place: Column) -> DataFrame:
     return nodes.withColumn("above", place).groupBy("archive", "above").agg(F.sha2(text, 256).alias("digest")).withColumnRenamed("above", "node")
 
 
+def _under(rows: DataFrame, place: Column, suspects: DataFrame) -> DataFrame:
+    """The rows whose ``place`` is a suspect node of their archive."""
+    same = F.col("archive").eqNullSafe(F.col("bad_archive")) & (F.col("above") == F.col("bad_node"))
+    return rows.withColumn("above", place).join(suspects, same, "left_semi").drop("above")
+
+
 def audit(spark: SparkSession, original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records of ``archive, start, record_id, content`` that differ between two replicas.
 
@@ -75,12 +82,12 @@ def audit(spark: SparkSession, original: DataFrame, replica: DataFrame) -> DataF
     for level in range(height, -1, -1):
         old, new = (spark.read.parquet(f"{folder}/{name}/level={level}") for name in ("original", "replica"))
         if suspects is not None:
-            old, new = (side.withColumn("above", F.expr(f"node div {FAN}")).join(suspects, ["archive", "above"], "left_semi").drop("above") for side in (old, new))
-        both = old.join(new.withColumnRenamed("digest", "other"), ["archive", "node"], "full")
-        suspects = both.filter(~F.col("digest").eqNullSafe(F.col("other"))).select("archive", F.col("node").alias("above"))
+            old, new = (_under(side, F.expr(f"node div {FAN}"), suspects) for side in (old, new))
+        both = old.join(new, old["archive"].eqNullSafe(new["archive"]) & (old["node"] == new["node"]), "full").filter(~old["digest"].eqNullSafe(new["digest"]))
+        suspects = both.select(F.coalesce(old["archive"], new["archive"]).alias("bad_archive"), F.coalesce(old["node"], new["node"]).alias("bad_node"))
     counts = []
     for name in ("original", "replica"):
-        inside = sides[name].withColumn("above", F.expr(f"start div {RANGE}")).join(suspects, ["archive", "above"], "left_semi")
+        inside = _under(sides[name], F.expr(f"start div {RANGE}"), suspects)
         counts.append(inside.groupBy("archive", "start", "record_id").agg(F.concat_ws(",", F.sort_array(F.collect_list("digest"))).alias(name)))
     fault = F.when(F.col("replica").isNull(), "missing").when(F.col("original").isNull(), "added").otherwise("altered")
     old, new = counts
