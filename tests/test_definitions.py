@@ -53,6 +53,8 @@ def test_run_code_rules(spark):
     files.update(bundle("nullrc", b'{"run_code": null, "version": "1"}'))
     files.update(bundle("missing", b'{"version": "1"}'))
     files.update(bundle("broken", b'{"run_code": "RUN", '))
+    files.update(bundle("tail", b'{"run_code":"a"}] junk'))
+    files.update(bundle("second", b'{"run_code":"a","version":"1"}] {"b":1}'))
     files.update(bundle("bom", b'\xef\xbb\xbf{"run_code": "RUN", "version": "1"}'))
     files.update(bundle("numver", b'{"run_code": "RUN", "version": 2}'))
     b = defsrc.definition_bundles(listing(spark, files))
@@ -62,7 +64,7 @@ def test_run_code_rules(spark):
     assert fps == {"lower", "nullrc"}
     report = {r.name: r.problems for r in definitions.config_fallback_report(b).collect()}
     assert report["broken"] == ["unreadable"]
-    assert report["bom"] == ["unreadable"]
+    assert report["bom"] == report["tail"] == report["second"] == ["unreadable"]
     assert report["missing"][0] == "no_run_code"
 
 

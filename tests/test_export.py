@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dirs
 from vantage import session
-from vantage.operators import export
-from vantage.plans import jobs
+from vantage.operators import export, tables
+from vantage.plans import cycle, jobs
 
 LINES = "input_file string, line_no bigint, line string"
 
@@ -28,10 +28,12 @@ def test_bucket_plan_on_empty_table(spark):
 def test_line_outcomes(spark):
     rows = [("f", 1, ""), ("f", 2, "{}"), ("f", 3, "not json"), ("f", 4, '{"k":"a"}'), ("f", 5, "{'k': 'a'}"),
             ("f", 6, "[1, 2, 3]"), ("f", 7, '{"k": "a", "v": NaN}'), ("f", 8, '{"k": "a"'),
-            ("f", 9, '{"k": "a"} x'), ("f", 10, ' {"k": "a"}\n')]
+            ("f", 9, '{"k": "a"} x'), ("f", 10, ' {"k": "a"}\n'), ("f", 11, '{"k":"a"}] {"b":1}'),
+            ("f", 12, '{"k":"a"}] junk }'), ("f", 13, '{"k":"a"},{"b":1}'), ("f", 14, '{"k":"a"},')]
     got = {r.line_no: r.outcome for r in export.classify_lines(spark.createDataFrame(rows, LINES)).collect()}
     assert got == {1: "short", 2: "short", 3: "malformed", 4: "parsed", 5: "malformed", 6: "malformed",
-                   7: "parsed", 8: "malformed", 9: "malformed", 10: "parsed"}
+                   7: "parsed", 8: "malformed", 9: "malformed", 10: "parsed", 11: "malformed", 12: "malformed",
+                   13: "malformed", 14: "malformed"}
 
 
 def test_key_reasons(spark):
@@ -57,13 +59,25 @@ def test_last_write_wins_and_upsert_idempotent(spark):
     base = spark.createDataFrame([("i", "a", "old", None), ("i", "z", "keep", None), ("i", "z", "keep", None)],
                                  "insight_name string, item_key string, item string, written_at timestamp_ntz")
     once = export.upsert_by_key(base, latest)
-    twice = export.upsert_by_key(once.select("insight_name", "item_key", "item"), latest)
+    twice = export.upsert_by_key(once, latest)
     rows = sorted(tuple(r) for r in once.collect())
+    assert once.columns == twice.columns
     assert rows == sorted(tuple(r) for r in twice.collect())
     assert ("i", "z", "kept", None, None, "keep") in rows
     assert ("i", "a", "export", "f1", 2, '{"k":"a","v":"y"}') in rows
 
 
+def test_store_loads_again_and_again(spark):
+    run = session.new_run_dir(spark, "test_loads")
+    tables.write_version(spark.createDataFrame([("i", "z", "{}")], "insight_name string, item_key string, item string"), f"{run}/store")
+    events = spark.createDataFrame([("b", "f1", "i", "k")], "s3_bucket string, input_file string, insight_name string, dynamo_key string")
+    lines = [("s3a://b/f1", 1, '{"k":"a","v":1}'), ("s3a://b/f1", 2, '{"k":"a","v":2}'), ("s3a://b/f1", 3, "junk!")]
+    for turn in range(2):
+        cycle.run_load(spark, spark.createDataFrame(lines, LINES), events, f"{run}/store", f"{run}/load{turn}")
+        got = {tuple(r) for r in tables.read_table(spark, f"{run}/store").collect()}
+        assert got == {("i", "a", "export", "s3a://b/f1", 2, '{"k":"a","v":2}'), ("i", "z", "kept", None, None, "{}")}
+
+
 def test_export_round_trip(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/insight_rows.parquet")
     target = session.new_run_dir(spark, "test_export") + "/out"

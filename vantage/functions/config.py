@@ -39,6 +39,17 @@ def allow_repeated_fields() -> None:
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def sealed_array(text: Column) -> tuple[Column, Column]:
+    """Array text that holds ``text`` and then an object named after its digest, and that digest.
+
+    Spark's JSON reader stops at the end of the first value and ignores what
+    follows. Only if ``text`` is exactly one value does the array have two
+    elements, the second of them the named object.
+    """
+    digest = F.sha2(text.cast("binary"), 256)
+    return F.concat(F.lit("["), text, F.lit(',{"'), digest, F.lit('":0}]')), digest
+
+
 def parse_json_object(text: Column) -> Column:
     """Variant of strict JSON object text; null when the text is not readable.
 
@@ -47,8 +58,10 @@ def parse_json_object(text: Column) -> Column:
     text, is not readable.
     """
     allow_repeated_fields()
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
-    v = F.when(F.size(values) == 1, values[0])
+    sealed, digest = sealed_array(text)
+    values = F.from_json(sealed, "array<variant>", {"allowSingleQuotes": "false"})
+    whole = (F.size(values) == 2) & (F.to_json(values[1]) == F.concat(F.lit('{"'), digest, F.lit('":0}')))
+    v = F.when(whole, values[0])
     return F.when(F.call_function("schema_of_variant", v).startswith("OBJECT"), v)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from vantage import session
-from vantage.functions.config import allow_repeated_fields
+from vantage.functions.config import allow_repeated_fields, sealed_array
 from vantage.functions.ddl import WS_CLASS
 from vantage.operators import tables
 
@@ -124,12 +124,12 @@ def announced_lines(lines: DataFrame, events: DataFrame) -> DataFrame:
 def parse_line(line: Column) -> Column:
     """Map of the line's top-level fields as Variants; null unless the line is
     one strict JSON object (double quotes only, bare NaN/Infinity allowed).
-
-    The line is read as the content of an array, which shows a second value after the first.
     """
     allow_repeated_fields()
-    values = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
-    return F.when((F.size(values) == 1) & ~has_odd_number(line), values[0])
+    sealed, digest = sealed_array(line)
+    values = F.from_json(sealed, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    whole = (F.size(values) == 2) & F.map_contains_key(values[1], digest)
+    return F.when(whole & ~has_odd_number(line), values[0])
 
 
 # One JSON object and nothing else around it but JSON white space.
@@ -223,11 +223,12 @@ def latest_items(classified: DataFrame) -> DataFrame:
 def upsert_by_key(base: DataFrame, updates: DataFrame, keys: tuple[str, ...] = ("insight_name", "item_key")) -> DataFrame:
     """A put replaces the whole item with that key; other keys stay.
 
-    ``base`` is the store (``insight_name, item_key, item``, copies allowed),
-    ``updates`` the winning export lines. Applying the same updates twice
-    gives the same table.
+    ``base`` is the store (``insight_name, item_key, item``, copies and further
+    columns allowed, so the result of an earlier upsert is one too), ``updates``
+    the winning export lines. Applying the same updates twice gives the same table.
     """
-    both = base.dropDuplicates(list(keys)).join(updates.select(*keys, "input_file", "line_no", "line"), list(keys), "full_outer")
+    stored = base.select(*keys, "item").dropDuplicates(list(keys))
+    both = stored.join(updates.select(*keys, "input_file", "line_no", "line"), list(keys), "full_outer")
     source = F.when(F.col("line").isNotNull(), "export").otherwise("kept")
     return both.select(*keys, source.alias("source"), "input_file", "line_no", F.coalesce("line", "item").alias("item"))
 

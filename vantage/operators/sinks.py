@@ -21,6 +21,8 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vantage.session import new_run_dir
+
 # Ship this module's code with each task, so executors need only PySpark and
 # pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -77,7 +79,9 @@ class JsonLinesStore(ItemWriter):
 def write_partitions(df: DataFrame, make_writer: Callable[[], ItemWriter]) -> DataFrame:
     """Write every partition of ``df`` through its own writer.
 
-    Returns one row per task: ``partition, written, failed``.
+    The rows are pushed once, by this call. The counts are written to the shared
+    folder, and reading the result (one row per task: ``partition, written,
+    failed``) pushes nothing again.
     """
 
     def push(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,5 +98,6 @@ def write_partitions(df: DataFrame, make_writer: Callable[[], ItemWriter]) -> Da
             writer.close()
         yield pd.DataFrame({"partition": [part], "written": [written], "failed": [failed]})
 
-    out = df.mapInPandas(push, "partition int, written long, failed long")
-    return out.groupBy("partition").agg(F.sum("written").alias("written"), F.sum("failed").alias("failed"))
+    counts = f"{new_run_dir(df.sparkSession, 'write_partitions')}/counts"
+    df.mapInPandas(push, "partition int, written long, failed long").write.parquet(counts)
+    return df.sparkSession.read.parquet(counts).groupBy("partition").agg(F.sum("written").alias("written"), F.sum("failed").alias("failed"))

@@ -109,12 +109,15 @@ def markers_root(markers: DataFrame) -> str | None:
     return row[0] if row else None
 
 
-def finish_insight_runs(spark: SparkSession, d: str, default_root: str = "s3a://insight-runs-store/") -> DataFrame:
+def finish_insight_runs(spark: SparkSession, d: str) -> DataFrame:
     """Insights whose last event is ``done``: write their completion markers
-    and the ledger with processing cleared, for every storage kind."""
+    and the ledger with processing cleared, for every storage kind.
+
+    Markers go where the listed ones lie, or under this run's folder if there are none.
+    """
     run = session.new_run_dir(spark, "finish_insight_runs")
     markers = read_table(spark, d, "completion_markers")
-    root = markers_root(markers) or default_root
+    root = markers_root(markers) or f"{run}/"
     finished_path = tables.write_version(
         ledger.finished_runs(jobs.load_ledger(spark, d), jobs.load_status_events(spark, d), root), f"{run}/finished"
     )

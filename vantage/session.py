@@ -70,8 +70,3 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty object, such as a completion marker."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
