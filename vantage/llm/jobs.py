@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import byte_pairs, decontaminate, language, near_duplicates, neighbours, quality, repeated_text, toxicity, url_reputation
+from vantage.llm import (
+    byte_pairs, decontaminate, language, near_duplicates, neighbours, quality, repeated_text, source_divergence, toxicity,
+    url_reputation, vector_codes, weak_rules,
+)
 from vantage.llm.samples import fold
 
 #: Explicit verdicts for parts of the web, ahead of any reputation.
@@ -79,3 +82,21 @@ def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
     ranks = byte_pairs.read_ranks(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     trip = byte_pairs.round_trip(F.col("text"), ranks)
     return _table(spark, folder, "documents").select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with what the code loses, alone and summed by label."""
+    codes, books = vector_codes.vector_codes(spark, _table(spark, folder, "embeddings"))
+    coded = vector_codes.with_label_error(codes).withColumn("codebooks_sha256", F.lit(vector_codes.codebooks_digest(books)))
+    return coded.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words most typical of each."""
+    return source_divergence.source_divergence(spark, _table(spark, folder, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to keep by quality rules that weigh each other, with the figures they rest on."""
+    judged = weak_rules.judged_texts(spark, _table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good")
