@@ -240,3 +240,12 @@ def run_durations(events: DataFrame) -> DataFrame:
         finished.alias("finished_at"),
         _seconds(finished - started).alias("seconds"),
     )
+
+
+def run_spans(events: DataFrame) -> DataFrame:
+    """Per (insight, run id): ``begin``, its earliest start, and ``end``, its earliest finish at or after that (null: still open)."""
+    known = _action(events).filter(F.col("run_id").isNotNull() & F.col("_act").isin("started", "done"))
+    starts = known.filter("_act = 'started'").groupBy("insight", "run_id").agg(F.min("event_time").alias("begin"))
+    ends = known.filter("_act = 'done'").select("insight", "run_id", F.col("event_time").alias("end")).distinct()
+    late = F.when(F.col("end") >= F.col("begin"), F.col("end"))
+    return starts.join(ends, ["insight", "run_id"], "left").groupBy("insight", "run_id", "begin").agg(F.min(late).alias("end"))

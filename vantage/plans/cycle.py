@@ -187,15 +187,21 @@ def write_items_external(spark: SparkSession, d: str) -> DataFrame:
 
 # ------------------------------------------------------- materialise --
 
-def _ready_to_run(spark: SparkSession, files: DataFrame, status: DataFrame, markers: DataFrame) -> DataFrame:
-    """Pending definitions whose upstreams are complete, and those upstreams, whose results they read."""
+def _ready_to_run(files: DataFrame, status: DataFrame, markers: DataFrame, chained: bool = False) -> DataFrame:
+    """Pending definitions whose upstreams are complete, and those upstreams, whose results they read.
+
+    With ``chained``, an upstream that is itself pending and can run counts too, so a chain of changed definitions runs whole.
+    """
     bundles = defsrc.definition_bundles(files)
     act = definitions.active_definitions(bundles).select("name")
     configs = definitions.normalized_configs(bundles).join(act, "name", "left_semi")
     edges = graph.dependency_edges(configs)
-    ready = graph.upstream_readiness(act, edges, ledger.completed_names(markers)).filter("ready").select("name")
     levels = graph.dependency_levels(act, edges)
-    pending = ledger.pending_insights(status).withColumnRenamed("insight", "name")
+    pending, complete = ledger.pending_insights(status).withColumnRenamed("insight", "name"), ledger.completed_names(markers)
+    if chained:
+        ready = graph.refresh_waves(pending, act, edges, complete).filter("wave IS NOT NULL").select("name")
+    else:
+        ready = graph.upstream_readiness(act, edges, complete).filter("ready").select("name")
     wanted = pending.join(ready, "name", "left_semi")
     upstreams = graph.transitive_upstreams(edges).join(wanted, "name", "left_semi").select(F.col("upstream").alias("name"))
     return (
@@ -242,28 +248,37 @@ def _run_one(spark: SparkSession, r: Row, out: str, export_kv: bool, results: st
     return entry, lines
 
 
-def run_definitions(spark: SparkSession, todo: list[Row], out: str, items_table: str | None = None,
+def run_definitions(spark: SparkSession, definitions: DataFrame, out: str, items_table: str | None = None,
                     results: str | None = None) -> list[dict]:
     """Materialise each definition's SELECT into ``<results>/<name>``, level by
     level; export those stored as key-value and load them all at once.
 
+    ``definitions`` has ``name, query, ddl, storage, insight_key, depends_on,
+    level``. It is written once, and the texts of one level are fetched at a time.
+
     ``results`` is ``<out>/results`` unless a lasting folder is given. A
     definition reads its upstreams by name from there, whether this run or an
     earlier one stored them. Definitions of one level run
     as concurrent Spark jobs. A failing definition is reported and does not
-    stop the others. The loop runs over definitions, not rows: each SELECT is
+    stop the others, but those that depend on it are left waiting. The loop runs over definitions, not rows: each SELECT is
     a distributed Spark job. All exported lines then go through one load, so
     the key-value table is upserted once, by one job.
     """
-    report, exported = [], []
-    levels = sorted({r["level"] for r in todo})
+    plan = spark.read.orc(tables.write_version(definitions, f"{out}/plan"))
+    report, exported, unbuilt = [], [], set()
+
+    def run(definition: Row) -> tuple[dict, DataFrame | None]:
+        if missing := sorted(unbuilt.intersection(definition["depends_on"])):
+            entry = {name: definition[name] for name in ("name", "level", "storage")}
+            return entry | {"status": "waiting", "rows": None, "exported_files": None, "error": f"not built: {', '.join(missing)}"}, None
+        return _run_one(spark, definition, out, items_table is not None, results or f"{out}/results")
+
     with ThreadPoolExecutor(max_workers=PARALLEL_DEFINITIONS) as pool:
-        for level in levels:
-            batch = sorted((r for r in todo if r["level"] == level), key=lambda x: x["name"])
-            for entry, lines in pool.map(lambda r: _run_one(spark, r, out, items_table is not None, results or f"{out}/results"), batch):
-                report.append(entry)
-                if lines is not None:
-                    exported.append(lines)
+        for (level,) in plan.select("level").distinct().orderBy("level").collect():
+            outcomes = list(pool.map(run, plan.filter(F.col("level") == level).orderBy("name").collect()))
+            report += [entry for entry, _ in outcomes]
+            exported += [lines for _, lines in outcomes if lines is not None]
+            unbuilt |= {entry["name"] for entry, _ in outcomes if entry["status"] != "materialized"}
     if exported and items_table is not None:
         lines = reduce(DataFrame.unionByName, exported)
         classified = export.classify_lines(lines, F.col("dynamo_key"))
@@ -271,6 +286,28 @@ def run_definitions(spark: SparkSession, todo: list[Row], out: str, items_table:
     return report
 
 
+DEFINITION_SCHEMA = "name string, query string, ddl string, storage string, insight_key string, depends_on array<string>"
+
+
+def run_chain(spark: SparkSession, definitions: DataFrame, out: str) -> DataFrame:
+    """Build definitions (``DEFINITION_SCHEMA``) that all changed at once, upstreams first, whatever their order.
+
+    Results are stored under ``<out>/results`` and a completion marker for each
+    built one is listed in ``<out>/markers``. Returns one report row per
+    definition; one whose upstream is on a cycle, or was not built, is waiting.
+    """
+    edges = definitions.select("name", F.explode("depends_on").alias("upstream")).distinct()
+    levels = graph.dependency_levels(definitions, edges.withColumn("upstream_defined", F.lit(True)))
+    placed = definitions.join(levels, "name")
+    report = run_definitions(spark, placed.filter("level IS NOT NULL"), out)
+    stuck = placed.filter("level IS NULL").select("name", "level", "storage", F.lit("waiting").alias("status"))
+    outcome = spark.createDataFrame(report, REPORT_SCHEMA).unionByName(stuck, allowMissingColumns=True)
+    built = outcome.filter("status = 'materialized'").select("name")
+    marker = F.concat(F.lit(f"{out}/notifications/"), "name", F.lit("/_SUCCESS"))
+    tables.write_version(built.select(marker.alias("path"), F.localtimestamp().alias("written_at"), F.lit(0).cast("bigint").alias("size")), f"{out}/markers")
+    return outcome
+
+
 REPORT_SCHEMA = "name string, level int, storage string, status string, rows bigint, exported_files bigint, error string"
 
 
@@ -281,8 +318,7 @@ def materialize_ready_definitions(spark: SparkSession, d: str) -> DataFrame:
     register_tables(spark, d, WAREHOUSE_TABLES)
     items = f"{run}/served_items"
     tables.write_version(jobs.load_served_items(spark, d).select("insight_name", "item_key", "item"), items)
-    todo = _ready_to_run(spark, jobs.load_definition_files(spark, d), jobs.load_ledger(spark, d),
-                         read_table(spark, d, "completion_markers")).collect()
+    todo = _ready_to_run(jobs.load_definition_files(spark, d), jobs.load_ledger(spark, d), read_table(spark, d, "completion_markers"))
     report = run_definitions(spark, todo, run, items)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
@@ -293,8 +329,8 @@ def build_on_stored_results(spark: SparkSession, d: str) -> DataFrame:
     register_tables(spark, d, ("orders", "customer"))
     steps = (("customer_spend", saved.CUSTOMER_SPEND_DDL, []), ("segment_spend", saved.SEGMENT_SPEND_DDL, ["customer_spend"]))
     for name, ddl, upstreams in steps:
-        definition = Row(name=name, query=saved.saved_sql(name), ddl=ddl, storage="s3", insight_key=None, depends_on=upstreams, level=0)
-        (outcome,) = run_definitions(spark, [definition], f"{run}/{name}", results=f"{run}/results")
+        definition = spark.createDataFrame([(name, saved.saved_sql(name), ddl, "s3", None, upstreams, 0)], f"{DEFINITION_SCHEMA}, level int")
+        (outcome,) = run_definitions(spark, definition, f"{run}/{name}", results=f"{run}/results")
         if outcome["error"]:
             raise RuntimeError(outcome["error"])
         spark.catalog.dropTempView(name)
@@ -308,7 +344,8 @@ def full_refresh_cycle(spark: SparkSession, d: str) -> DataFrame:
 
     Returns one row per definition on the run list with its outcome. Runs
     that materialised get a started and a done transition (with a fresh run
-    id) and a completion marker; failed ones stay pending.
+    id) and a completion marker; failed ones, and those waiting for them, stay
+    pending. A chain of changed definitions is built whole, upstreams first.
     """
     run = session.new_run_dir(spark, "full_refresh_cycle")
     state = f"{run}/state"
@@ -330,7 +367,7 @@ def full_refresh_cycle(spark: SparkSession, d: str) -> DataFrame:
     pending_now = tables.read_table(spark, f"{state}/ledger").filter("pending").select(
         "insight", F.lit("PENDING").alias("status")
     )
-    todo = _ready_to_run(spark, files, pending_now, tables.read_table(spark, markers_table)).collect()
+    todo = _ready_to_run(files, pending_now, tables.read_table(spark, markers_table), chained=True)
     report = run_definitions(spark, todo, run, items)
     outcome = spark.createDataFrame(report, REPORT_SCHEMA)
 

@@ -37,4 +37,5 @@ ORDER_MIX_CUBE_DDL = (
 LASTING_SUPPLY_PAIRS_DDL = "o_custkey bigint,\nl_suppkey bigint\n"
 CUSTOMER_SPEND_DDL = "custkey bigint,\norders bigint,\nspend decimal(18,2)\n"
 SEGMENT_SPEND_DDL = "segment string,\ncustomers bigint,\norders bigint,\nspend decimal(18,2)\n"
+EVENT_SESSIONS_DDL = "user_id bigint,\nsession bigint,\nstarted_at timestamp_ntz,\nended_at timestamp_ntz,\nevents bigint\n"
 CONFORM_ORDERS_DDL = "order_id bigint,\ncustomer string,\namount decimal(18,2),\nday date\n"
