@@ -1,13 +1,14 @@
 """Cases with results written by hand: strict JSON, ledger rows, exact texts and stored results."""
 
 import datetime as dt
+import json
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from vantage.functions import config
 from vantage.operators import export, ledger, serving, sketches
 from vantage.plans import cycle
+from vantage.sources.tables import WAREHOUSE_TABLES
 
 
 def test_export_lines_hold_one_strict_object(spark):
@@ -68,11 +69,35 @@ def test_distinct_keys_are_counted_in_one_pass(spark):
 
 def test_a_definition_reads_results_stored_by_an_earlier_run(spark, tmp_path):
     def run(name, query, upstreams):
-        definition = Row(name=name, query=query, ddl="n bigint", storage="s3", insight_key=None, depends_on=upstreams, level=0)
-        return cycle.run_definitions(spark, [definition], str(tmp_path / name), results=str(tmp_path / "results"))[0]
+        definition = spark.createDataFrame([(name, query, "n bigint", "s3", None, upstreams, 0)], f"{cycle.DEFINITION_SCHEMA}, level int")
+        return cycle.run_definitions(spark, definition, str(tmp_path / name), results=str(tmp_path / "results"))[0]
 
     assert run("first_result", "SELECT 7 AS n", [])["rows"] == 1
     spark.catalog.dropTempView("first_result")
     assert run("second_result", "SELECT n + length('\t') AS n FROM first_result;", ["first_result"])["error"] is None
     assert spark.table("second_result").collect() == [(8,)]
     assert "source table" in run("nation", "SELECT 1 AS n", [])["error"]
+
+
+def test_a_cycle_builds_a_chain_of_changed_definitions(spark, tmp_path):
+    # Definition folders and an empty state, made up for the test.
+    def save(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    texts = {"third": ("SELECT n + 1 FROM second", ["second"]), "second": ("SELECT sum(n) FROM first", ["first"]), "first": ("SELECT r_regionkey FROM region", [])}
+    files = []
+    for name, (query, upstreams) in texts.items():
+        config = json.dumps({"run_code": "RUN", "version": "1", "depends_on": upstreams})
+        files += [(f"s3a://x/input/{name}/{file}", None, len(text), text.encode()) for file, text in (("config.json", config), (f"{name}.hql", query), (f"{name}.ddl", "n bigint"))]
+    save("definition_files", files, "path string, modified_at timestamp_ntz, length bigint, content binary")
+    save("vault_fingerprints", [], "insight_name string, version string, csum string")
+    save("status_ledger", [], "insight string, status string")
+    save("completion_markers", [], "path string, written_at timestamp_ntz, size bigint")
+    save("export_lines", [], "input_file string, line_no bigint, line string")
+    save("load_events", [], "s3_bucket string, input_file string, insight_name string, dynamo_key string")
+    save("served_items", [], "insight_name string, item_key string, item string, written_at timestamp_ntz")
+    for name in WAREHOUSE_TABLES:
+        save(name, [(1,), (2,)] if name == "region" else [], "r_regionkey bigint")
+    found = {r.insight: (r.status, r.rows) for r in cycle.full_refresh_cycle(spark, str(tmp_path)).collect()}
+    assert found == {"first": ("materialized", 2), "second": ("materialized", 1), "third": ("materialized", 1)}
+    assert spark.table("third").collect() == [(4,)]

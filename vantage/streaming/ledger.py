@@ -2,12 +2,12 @@
 
 Events may arrive late (hours or days after ``event_time``) or twice. The
 ledger state is the closed form of the ordered fold (see
-``vantage.operators.ledger``): per insight, the last flag-setting events by
-``(event_time, event_id)`` and the set of ``started`` run ids with their
-positions. Spark keeps that aggregate in its checkpointed state store, so a
-late event is placed by its time, not its arrival, and a redelivered event
-changes no maximum and no set. Each micro-batch writes the updated insights'
-cumulative state to its batch folder.
+``vantage.operators.ledger``): per insight and run id, the last flag-setting
+events by ``(event_time, event_id)`` and the run's first start. Spark keeps that
+aggregate in its checkpointed state store, so a late event is placed by its
+time, not its arrival, and a redelivered event changes no maximum and no
+minimum. A state row has a fixed size however many runs an insight has. Each
+micro-batch writes the updated runs' cumulative state to its batch folder.
 """
 
 from __future__ import annotations
@@ -21,18 +21,20 @@ from vantage.operators import ledger
 from vantage.streaming.common import batch_writer, compact_latest, latest_per_key, read_file_stream
 
 
+KEYS = ["insight", "run_id"]
+LAST = ("pending_last", "processing_last", "last_event")
+
+
 def _stream_summary(events: DataFrame) -> DataFrame:
     act = F.lower(F.col("action"))
     ev = events.withColumn("_act", act)
     a = F.col("_act")
     pos = [F.col("event_time"), F.col("event_id")]
-    return ev.groupBy("insight").agg(
+    return ev.groupBy(*KEYS).agg(
         F.max(F.when(a.isin("changed", "started"), F.struct(*pos, (a == "changed").alias("value")))).alias("pending_last"),
         F.max(F.when(a.isin("started", "done"), F.struct(*pos, (a == "started").alias("value")))).alias("processing_last"),
         F.max(F.when(a.isin(*ledger.ACTIONS), F.struct(*pos, a.alias("value"), F.col("run_id")))).alias("last_event"),
-        F.collect_set(
-            F.when((a == "started") & F.col("run_id").isNotNull(), F.struct(*pos, F.col("run_id")))
-        ).alias("started_runs"),
+        F.min(F.when((a == "started") & F.col("run_id").isNotNull(), F.struct(*pos))).alias("first"),
     )
 
 
@@ -58,15 +60,14 @@ def _summary_schema(spark: SparkSession) -> StructType:
 
 def compact_ledger_stream(spark: SparkSession, out: str) -> int | None:
     """Merge the stream's batch outputs into one folder; see ``compact_latest``."""
-    return compact_latest(spark, out, ["insight"], _summary_schema(spark))
+    return compact_latest(spark, out, KEYS, _summary_schema(spark))
 
 
 def ledger_from_stream(spark: SparkSession, start_ledger: DataFrame, out: str) -> DataFrame:
     """The ledger after everything the stream has processed, applied to the
     comma-form starting ledger."""
-    latest = latest_per_key(spark, out, ["insight"], _summary_schema(spark))
-    summary = latest.select("insight", "pending_last", "processing_last", "last_event")
-    ordered = F.transform(F.array_sort(F.col("started_runs")), lambda x: x["run_id"])
-    runs = latest.select("insight", F.array_distinct(ordered).alias("new_runs"))
+    latest = latest_per_key(spark, out, KEYS, _summary_schema(spark))
+    summary = latest.groupBy("insight").agg(*[F.max(name).alias(name) for name in LAST])
+    runs = ledger.runs_in_order(latest.filter(F.col("first").isNotNull()).select(*KEYS, "first"))
     state = ledger.combine_state(ledger.typed_ledger(start_ledger), summary, runs)
     return state.drop("last_event")
