@@ -46,6 +46,45 @@ def test_tokens_equal_the_tiktoken_library(spark, ranks):
     assert base64.b64encode(b"a") and documents(spark, []).select(byte_pairs.token_ids(F.col("text"), ranks)).count() == 0
 
 
+def test_words_that_share_a_hash_keep_their_own_tokens(ranks, monkeypatch):
+    word = "x"
+    for _ in range(9):
+        word += word.translate(str.maketrans("xz", "zx"))
+    other = word.translate(str.maketrans("xz", "zx"))
+    hashes = [byte_pairs.Substrings(w.encode()).between(np.array([0]), np.array([512]))[0] for w in (word, other)]
+    assert word != other and hashes[0] == hashes[1]
+    encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec = byte_pairs.Codec(ranks)
+    for texts in ([word, "a"], [other, word + "," + other], [prose(i) for i in range(5)] + [other]):
+        assert [x.tolist() for x in codec.encode(texts)] == [encoding.encode_ordinary(t) for t in texts]
+        monkeypatch.setattr(byte_pairs, "REMEMBERED", 10_000)
+
+
+def plain_groups(texts, width=5, percent=75):
+    """The smallest index reachable over links, for each text, comparing all pairs."""
+    words = [[w.lower() for w in (text or "").split()] for text in texts]
+    sets = [{tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1))} if w else set() for w in words]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    return dict(enumerate(group))
+
+
+@pytest.mark.parametrize("broadcast", [near_duplicates.BROADCAST, 0])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(near_duplicates, "BROADCAST", broadcast)
+    rng, texts = random.Random(8), [None, "", "one", "ONE", "a b c d e", "a b c d e f"]
+    for i in range(60):
+        words = prose(rng.randint(0, 9), 60).split()
+        for _ in range(rng.choice([0, 0, 1, 2, 3, 5])):
+            words[rng.randrange(60)] = f"new{i}"
+        texts.append(" ".join(words[rng.choice([0, 0, 4]) :]))
+    found = near_duplicates.near_duplicates(spark, documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == plain_groups(texts)
+
+
 def test_near_duplicates_link_edited_copies(spark):
     text = prose(2, 200).split()
     copy, far = list(text), list(text)
@@ -160,6 +199,17 @@ def test_language_profiles(spark):
     more = documents(spark, [*(text(i) for i in range(60)), None, "", "12 !"]).select("doc_id", language.language(F.col("text"), known).alias("l"))
     found = {r.doc_id: r.l.lang for r in more.collect()}
     assert found == {**{i: "de" if i % 2 else "en" for i in range(60)}, 60: "und", 61: "und", 62: "und"}
+    assert language.fit_on(rows.limit(0)) == {}
+
+
+def test_a_text_has_one_profile_in_any_company(monkeypatch):
+    texts = ["the end", "der", None, "", "x", "12", "über die " * 30, "the\nend", "a"]
+    alone = [language.profiles([text])[0] for text in texts]
+    assert (language.profiles(texts) == alone).all() and (language.profiles(texts[::-1])[::-1] == alone).all()
+    long = prose(1, 3_000)
+    whole = language.profiles([long, "der"])
+    monkeypatch.setattr(language, "BLOCK", 200_000)
+    assert (whole == language.profiles(["der", long])[::-1]).all()
 
 
 def test_urls_follow_rules_then_reputation(spark):

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding, run as DuckDB queries inside each task.
 
 A text is split into pieces (words with their leading space, numbers, runs of
-symbols or white space). Every piece that a worker has not met before becomes rows
+symbols or white space). Every piece that a task has not met before becomes rows
 of token and position. A recursive query joins neighbouring tokens to the merge
 table and contracts the pairs of lowest rank in each piece, from left to right,
 until no pair is left. (One step may take all of them, as every token of a trained
@@ -13,7 +13,7 @@ Null texts are empty and have no tokens.
 from __future__ import annotations
 
 import base64
-import functools
+import contextlib
 import hashlib
 import unicodedata
 from collections.abc import Iterator
@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vantage.llm.hashing import PerProcess, Substrings
+from vantage.llm.hashing import PerProcess, Substrings, ranges, release_memory
 
-#: Pieces a worker remembers, and bytes of text it encodes at a time.
-REMEMBERED = 3_000_000
+#: Bytes that remembered pieces may take, and bytes of text encoded at a time.
+REMEMBERED = 64 << 20
 BLOCK = 2 << 20
 _WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _LETTER, _NUMBER, _SPACE, _OTHER = range(4)
@@ -119,8 +119,25 @@ class Codec:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.ids, self.sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        self.known, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.ids, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+        self.letters_of, self.lengths = np.empty(0, np.uint8), np.empty(0, np.int64)
+
+    def _learn(self, pieces: list[bytes]) -> np.ndarray:
+        """Encode new pieces and remember them; returns their numbers."""
+        tokens, sizes = self._contract(pieces)
+        numbers = len(self.sizes) + np.arange(len(pieces))
+        self.ids, self.sizes = np.concatenate([self.ids, tokens]), np.concatenate([self.sizes, sizes])
+        self.letters_of = np.concatenate([self.letters_of, np.frombuffer(b"".join(pieces), np.uint8)])
+        self.lengths = np.concatenate([self.lengths, [len(p) for p in pieces]]).astype(np.int64)
+        return numbers
+
+    def _differ(self, flat: np.ndarray, lengths: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Which pieces of the text ``flat`` are not, byte by byte, the remembered ones that share their hashes."""
+        begins = (np.cumsum(self.lengths) - self.lengths)[numbers]
+        at = np.minimum(ranges(begins, lengths), len(self.letters_of) - 1)
+        same = np.logical_and.reduceat(self.letters_of[at] == flat, np.cumsum(lengths) - lengths)
+        return np.flatnonzero(~same | (self.lengths[numbers] != lengths))
 
     def _contract(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of the pieces, one after the other, and how many each has."""
@@ -144,9 +161,9 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        if len(self.places) > REMEMBERED:
+        if sum(x.nbytes for x in (self.known, self.numbers, self.ids, self.sizes, self.letters_of, self.lengths)) > REMEMBERED:
             self._forget()
-        datas, hashes, bounds, counts = [], [], [], []
+        datas, hashes, bounds = [], [], []
         for text in texts:
             data = text.encode("utf-8", "replace")
             raw = np.frombuffer(data, np.uint8)
@@ -155,29 +172,29 @@ class Codec:
                 starts = np.flatnonzero((raw & 0xC0) != 0x80)[starts]
             datas.append(data)
             bounds.append(np.append(starts, len(data)))
-            counts.append(len(starts))
             hashes.append(Substrings(raw).between(starts, bounds[-1][1:]) if len(starts) else np.empty(0, np.uint64))
-        used, first, index = np.unique(np.concatenate([*hashes, np.empty(0, np.uint64)]), return_index=True, return_inverse=True)
+        counts = np.array([len(h) for h in hashes], np.int64)
+        if not counts.sum():
+            return [np.empty(0, np.int32)] * len(texts)
+        flat, lengths = b"".join(datas), np.concatenate([np.diff(b) for b in bounds if len(b) > 1])
+        begins = np.cumsum(lengths) - lengths
+
+        def pieces(which: np.ndarray) -> list[bytes]:
+            return [flat[a : a + n] for a, n in zip(begins[which].tolist(), lengths[which].tolist(), strict=True)]
+
+        used, first, index = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         at = np.searchsorted(self.known, used)
-        found = np.append(self.places, -1)[at]
+        found = np.append(self.numbers, -1)[at]
         found[np.append(self.known, np.uint64(0))[at] != used] = -1
-        new = np.flatnonzero(found < 0)
-        if len(new):
-            text_ends = np.cumsum(counts)
-            owner = np.searchsorted(text_ends, first[new], side="right")
-            inside = first[new] - (text_ends - counts)[owner]
-            pieces = [datas[t][bounds[t][i] : bounds[t][i + 1]] for t, i in zip(owner.tolist(), inside.tolist(), strict=True)]
-            tokens, sizes = self._contract(pieces)
-            found[new] = len(self.places) + np.arange(len(new))
-            self.known, self.places = np.insert(self.known, at[new], used[new]), np.insert(self.places, at[new], found[new])
-            self.ids, self.sizes = [np.concatenate([*self.ids, tokens])], [np.concatenate([*self.sizes, sizes])]
-        sizes, ends = self.sizes[0], np.cumsum(self.sizes[0])
+        if len(new := np.flatnonzero(found < 0)):
+            found[new] = self._learn(pieces(first[new]))
+            self.known, self.numbers = np.insert(self.known, at[new], used[new]), np.insert(self.numbers, at[new], found[new])
         piece = found[index]
-        length = sizes[piece]
-        total = np.cumsum(length)
-        take = np.arange(total[-1] if len(total) else 0) + np.repeat(ends[piece] - total, length)
-        cuts = np.append(0, total)[np.cumsum(counts)]
-        return np.split(self.ids[0][take], cuts[:-1]) if len(texts) else []
+        if len(wrong := self._differ(np.frombuffer(flat, np.uint8), lengths, piece)):
+            piece[wrong] = self._learn(pieces(wrong))
+        size = self.sizes[piece]
+        ends = np.append(0, np.cumsum(size))[np.cumsum(counts)]
+        return np.split(self.ids[ranges((np.cumsum(self.sizes) - self.sizes)[piece], size)], ends[:-1])
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
         """The bytes that each list of ids stands for."""
@@ -189,10 +206,16 @@ class Codec:
         return out
 
 
-@functools.lru_cache(maxsize=1)
-def _codec(ranks: tuple[tuple[bytes, int], ...]) -> Codec:
-    """The codec of a worker process, whose tasks share the pieces met so far."""
-    return Codec(dict(ranks))
+@contextlib.contextmanager
+def _codec(ranks: tuple[tuple[bytes, int], ...]) -> Iterator[Codec]:
+    """The codec of one task, whose memory goes with it."""
+    codec = Codec(dict(ranks))
+    try:
+        yield codec
+    finally:
+        codec.duck.close()
+        codec._forget()
+        release_memory()
 
 
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
@@ -218,10 +241,9 @@ def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(vocabulary)
-        for texts in batches:
-            found = [ids for block in _blocks(texts) for ids in codec.encode(block)]
-            yield _lists(found)
+        with _codec(vocabulary) as codec:
+            for texts in batches:
+                yield _lists([ids for block in _blocks(texts) for ids in codec.encode(block)])
 
     return encode(text)
 
@@ -232,14 +254,14 @@ def verified_ids(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("ids array<int>, exact boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(vocabulary)
-        for texts in batches:
-            ids, exact = [], []
-            for block in _blocks(texts):
-                found = codec.encode(block)
-                ids += found
-                exact += [data == text.encode() for data, text in zip(codec.decode(found), block, strict=True)]
-            yield pa.StructArray.from_arrays([_lists(ids), pa.array(exact, pa.bool_())], ["ids", "exact"])
+        with _codec(vocabulary) as codec:
+            for texts in batches:
+                ids, exact = [], []
+                for block in _blocks(texts):
+                    found = codec.encode(block)
+                    ids += found
+                    exact += [data == text.encode() for data, text in zip(codec.decode(found), block, strict=True)]
+                yield pa.StructArray.from_arrays([_lists(ids), pa.array(exact, pa.bool_())], ["ids", "exact"])
 
     return encode(text)
 
@@ -250,14 +272,14 @@ def round_trip(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(vocabulary)
-        for texts in batches:
-            counts, ids, decoded = [], [], []
-            for block in _blocks(texts):
-                found = codec.encode(block)
-                counts += map(len, found)
-                ids += [hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in found]
-                decoded += [hashlib.sha256(x).hexdigest() for x in codec.decode(found)]
-            yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+        with _codec(vocabulary) as codec:
+            for texts in batches:
+                counts, ids, decoded = [], [], []
+                for block in _blocks(texts):
+                    found = codec.encode(block)
+                    counts += map(len, found)
+                    ids += [hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in found]
+                    decoded += [hashlib.sha256(x).hexdigest() for x in codec.decode(found)]
+                yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return digest(text)

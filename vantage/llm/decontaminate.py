@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vantage.llm.hashing import LOWER, shingle_hashes, word_hashes
+from vantage.llm.hashing import LOWER, ranges, shingle_hashes, word_hashes
 
 SEED = 3
 #: Bytes of items that are sent to every task at a time.
@@ -55,11 +55,6 @@ def _window(begin, size):
     return begin - _slack(size), begin + size + 2 * _slack(size)
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers ``start, start + 1, ...`` of every range, one range after the other."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-
 def _unique_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
@@ -111,7 +106,7 @@ class Seeds:
 
     def _owners(self, at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every item that holds one of the seeds, and where it would begin."""
-        every = _ranges(seed, self.equal[seed])
+        every = ranges(seed, self.equal[seed])
         return self.owner[every], np.repeat(at, self.equal[seed]) - self.place[every]
 
     def _bound(self, known: np.ndarray, places: np.ndarray, length: int, owner: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -122,7 +117,7 @@ class Seeds:
         """
         sizes = self.sizes[owner]
         low, high = (np.repeat(np.clip(x, 0, length), sizes) for x in _window(begin, sizes))
-        own = self.words[_ranges((np.cumsum(self.sizes) - self.sizes)[owner], sizes)]
+        own = self.words[ranges((np.cumsum(self.sizes) - self.sizes)[owner], sizes)]
         rank = np.minimum(np.searchsorted(known, own), len(known) - 1)
         after = np.searchsorted(places, rank * length + low)
         near = (known[rank] == own) & (after < len(places)) & (places[np.minimum(after, len(places) - 1)] < rank * length + high)

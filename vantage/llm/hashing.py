@@ -7,10 +7,12 @@ whose low bits are weak on their own.
 
 from __future__ import annotations
 
+import ctypes
 import functools
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 _BYTE_VALUES = np.random.default_rng(20_240_607).integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -22,6 +24,18 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker process outlives its tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of every range, one range after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that every bit depends on all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

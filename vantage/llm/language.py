@@ -9,9 +9,11 @@ cosine with its own. A null text, or one without letters, is ``und`` with score
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vantage.llm.hashing import PerProcess
@@ -51,7 +53,7 @@ def _add_profiles(texts: list[str | None], out: np.ndarray) -> None:
     for first in range(0, len(pieces), 512):
         part = pieces[first : first + 512]
         codes = [np.frombuffer(f" {t.lower()} ".encode("utf-32-le", "replace"), np.uint32) for _, t in part]
-        owner, flat = np.repeat([row for row, _ in part], [len(c) for c in codes]), np.concatenate(codes)
+        owner, flat = np.repeat(np.arange(len(part)), [len(c) for c in codes]), np.concatenate(codes)
         flat = np.where(_letters()[flat], flat, 32)
         keep = np.concatenate(([True], (flat[1:] != 32) | (flat[:-1] != 32)))
         owner, flat = owner[keep], flat[keep]
@@ -62,10 +64,13 @@ def _add_profiles(texts: list[str | None], out: np.ndarray) -> None:
         place[present] = np.arange(len(present))
         index, base = place[flat], len(present)
         triple = (index[:-2] * base + index[1:-1]) * base + index[2:]
+        # A space between two pieces ends one and begins the next, but does not join them.
+        inside = (owner[:-2] == owner[2:]) | (flat[1:-1] != 32)
+        triple, row = triple[inside], np.array([row for row, _ in part])[owner[1:-1][inside]]
         used, column = np.unique(triple, return_inverse=True)
         single = np.stack([_letter_vector(int(c)) for c in present])
         vectors = np.roll(single, 2, 1)[used // base**2] * np.roll(single, 1, 1)[used // base % base] * single[used % base]
-        rows, row = np.unique(owner[1:-1], return_inverse=True)
+        rows, row = np.unique(row, return_inverse=True)
         for low in range(0, len(rows), 64):
             inside = (row >= low) & (row < low + 64)
             count = min(64, len(rows) - low)
@@ -77,18 +82,23 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def fit_on(documents: DataFrame, per_language: int = 400, rows: int = 20_000, chars: int = 20_000) -> dict[str, np.ndarray]:
-    """Profiles of the languages named in ``lang``, from a bounded sample.
+def fit_on(documents: DataFrame, per_language: int = 1_000) -> dict[str, np.ndarray]:
+    """Profiles of the languages named in ``lang``, from about ``per_language`` whole texts of each.
 
-    At most ``per_language`` texts of each language, ``rows`` in all and
-    ``chars`` characters each reach the driver; longer texts stay out of the sample only.
+    The texts are drawn by the hash of their ``doc_id``. Their profiles are added up in Spark, so only sums reach the driver.
     """
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    known = documents.filter(F.col("lang").isNotNull() & F.length("text").between(1, chars)).select("doc_id", "lang")
-    drawn = known.withColumn("place", place).filter(F.col("place") <= per_language).orderBy("place", "lang").limit(rows)
-    sample = documents.select("doc_id", "lang", "text").join(F.broadcast(drawn.drop("place").distinct()), ["doc_id", "lang"]).toPandas()
-    sample = sample[sample.text.str.len().between(1, chars)]
-    return {lang: _unit(profiles(list(part.text))).sum(0) for lang, part in sample.groupby("lang")}
+    known = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    texts = known.groupBy("lang").agg(F.ceil(F.count("*") / per_language).alias("every"))
+    drawn = known.join(texts, "lang").filter(F.pmod(F.xxhash64("doc_id"), F.col("every")) == 0).select("lang", "text")
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            units = _unit(profiles(list(batch.text)))
+            for lang, rows in batch.reset_index(drop=True).groupby("lang").groups.items():
+                yield pd.DataFrame({"lang": lang, "place": np.arange(DIMS), "total": units[rows].sum(0, dtype=float)})
+
+    sums = drawn.mapInPandas(add_up, "lang string, place int, total double").groupBy("lang", "place").agg(F.sum("total").alias("total")).toPandas()
+    return {lang: part.sort_values("place").total.to_numpy(np.float32) for lang, part in sums.groupby("lang")}
 
 
 def language(text: Column, known: dict[str, np.ndarray]) -> Column:
@@ -101,7 +111,8 @@ def language(text: Column, known: dict[str, np.ndarray]) -> Column:
         own = profiles(list(texts))
         if not len(table):
             return pd.DataFrame({"lang": [UNKNOWN] * len(own), "score": np.zeros(len(own))})
-        cosines = _unit(own) @ table.T
+        # Rounded, as the last digits may depend on which texts are multiplied together.
+        cosines = (_unit(own) @ table.T).round(5)
         found = own.any(1)
         best = np.where(found, cosines.argmax(1), len(names) - 1)
         return pd.DataFrame({"lang": names[best], "score": np.where(found, cosines.max(1), 0).clip(0, 1).astype(float)})

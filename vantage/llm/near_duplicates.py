@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from vantage.llm.components import UnionFind, components
-from vantage.llm.hashing import mix, shingle_hashes, word_hashes
+from vantage.llm.hashing import mix, release_memory, shingle_hashes, word_hashes
 from vantage.session import new_run_dir
 
 WIDTH = 5
@@ -35,6 +35,8 @@ ROWS = 4
 BANDS = SLOTS // ROWS
 #: Bytes of text that one comparison takes from either side of a large meeting.
 PART = 4 << 20
+#: Ids that are sent to every task to pick texts by, at most; beyond them the join moves the texts first.
+BROADCAST = 2_000_000
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -138,7 +140,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 75
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     halves = met.join(parts, "hub").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, greatest(parts, 1) - 1)")))
     halves = halves.select("hub", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    texts = documents.select(F.col("doc_id").alias("node"), "text")
+    # Only the texts of documents that met another one are compared, and so moved.
+    compared = met.select("node").distinct()
+    few = compared.count() <= BROADCAST
+    texts = documents.select(F.col("doc_id").alias("node"), "text").join(F.broadcast(compared) if few else compared, "node", "left_semi")
 
     def compare(group: pa.Table) -> pa.Table:
         ids, sets = [], []
@@ -149,6 +154,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = 75
                 sets.append(own)
         found = linked(ids, sets, percent) if len(ids) > 1 else UnionFind()
         ends = [(x, found.find(x)) for x in list(found.parent)]
+        release_memory()
         return pa.table({"a": pa.array([a for a, _ in ends], pa.int64()), "b": pa.array([b for _, b in ends], pa.int64())})
 
     links = halves.join(texts, "node").groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long")

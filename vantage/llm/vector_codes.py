@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vantage.llm.hashing import ranges
 from vantage.session import new_run_dir
 
 PARTS, ENTRIES, SCALE = 16, 64, 256
@@ -63,10 +64,6 @@ def _boxes(points: np.ndarray, leaf: int) -> list[tuple[np.ndarray, np.ndarray]]
     return [(np.minimum.reduceat(points, s), np.maximum.reduceat(points, s)) for s in starts]
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-
 def _undecided(low: np.ndarray, high: np.ndarray, least: np.ndarray, most: np.ndarray, node: np.ndarray) -> np.ndarray:
     """Which pairs of a box and an entry remain once each box's most central entry has ruled others out.
 
@@ -126,7 +123,7 @@ def assign(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _compare(points: np.ndarray, entries: np.ndarray, cuts: np.ndarray, node: np.ndarray, group: np.ndarray, order: np.ndarray, cuts_too: np.ndarray) -> tuple[np.ndarray, ...]:
     """Exact distances between the points of uncertain leaves and the entries these are left with."""
     sizes = np.diff(cuts_too)[group]
-    node, entry = np.repeat(node, sizes), order[_ranges(cuts_too[group], sizes)]
+    node, entry = np.repeat(node, sizes), order[ranges(cuts_too[group], sizes)]
     sort = np.lexsort((entry, node))
     node, entry = node[sort], entry[sort]
     leaves, first, many = np.unique(node, return_index=True, return_counts=True)
@@ -135,11 +132,11 @@ def _compare(points: np.ndarray, entries: np.ndarray, cuts: np.ndarray, node: np
         now = many > turn
         leaf, candidate = leaves[now], entry[first[now] + turn]
         inside = np.diff(cuts)[leaf]
-        at, candidate = _ranges(cuts[leaf], inside), np.repeat(candidate, inside)
+        at, candidate = ranges(cuts[leaf], inside), np.repeat(candidate, inside)
         far = ((points[at] - entries[candidate]) ** 2).sum(1)
         nearer = far < best[at]
         best[at[nearer]], found[at[nearer]] = far[nearer], candidate[nearer]
-    at = _ranges(cuts[leaves], np.diff(cuts)[leaves])
+    at = ranges(cuts[leaves], np.diff(cuts)[leaves])
     return at, at + 1, found[at]
 
 
@@ -181,9 +178,9 @@ def _encode(batches: Iterator[pa.RecordBatch], books: np.ndarray) -> Iterator[pa
         codes, error = np.zeros((places.shape[1], PARTS), np.uint8), np.zeros(places.shape[1], np.int64)
         for k in range(PARTS):
             start, end, entry = assign(points[k], books[k])
-            at, entry = places[k][_ranges(start, end - start)], np.repeat(entry, end - start)
+            at, entry = places[k][ranges(start, end - start)], np.repeat(entry, end - start)
             codes[at, k] = entry
-            error[at] += ((points[k][_ranges(start, end - start)] - books[k][entry]) ** 2).sum(1)
+            error[at] += ((points[k][ranges(start, end - start)] - books[k][entry]) ** 2).sum(1)
         text = codes.tobytes().hex()
         names = [text[i : i + 2 * PARTS] for i in range(0, len(text), 2 * PARTS)]
         yield pa.RecordBatch.from_arrays([row["vec_id"].flatten(), row["label"].flatten(), pa.array(names, pa.string()), pa.array(error)], ["vec_id", "label", "code", "error"])
