@@ -139,6 +139,30 @@ def test_often_edited_benchmark_items_are_found(spark, every, verbatim):
     assert {r.doc_id for r in found.collect()} == {0, *range(2, 2 + verbatim)}
 
 
+def test_leaks_equal_aligning_every_item_with_every_text(spark):
+    rng = random.Random(6)
+
+    def edited(text, kind):
+        words = text.split()
+        if kind == "thirds":
+            return " ".join(w if i % 3 else f"new{i}" for i, w in enumerate(words, 1))
+        if kind == "spread":
+            return " ".join(f"{w} add{i}" for i, w in enumerate(words))
+        return " ".join(w for w in words if rng.random() > kind)
+
+    items = [(i if i else None, prose(800 + i, rng.randint(8, 45))) for i in range(12)]
+    texts = [f"{prose(i, 40)} {edited(rng.choice(items)[1], rng.choice(['thirds', 'spread', 0, 0.2, 0.4, 0.6]))} {prose(i + 500, 40)}" for i in range(60)]
+    texts += [" ".join([items[3][1]] * 3), None, ""]
+    want = set()
+    for doc, text in enumerate(texts):
+        for item, own in items:
+            words = [decontaminate.word_hashes(t, decontaminate.WORDS) for t in (text, own)]
+            if decontaminate.align(*words)[0] >= 0.45 * 2 * len(words[1]):
+                want.add((doc, item))
+    found = decontaminate.leaked_items(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 40
+
+
 def test_score_bound_loses_no_copy(monkeypatch):
     items = [(i, prose(i, 5 + i)) for i in range(40)] + [(90, "kaban lofil"), (91, "the " * 9)]
     rng = random.Random(4)
@@ -149,7 +173,7 @@ def test_score_bound_loses_no_copy(monkeypatch):
     got = [sorted(seeds.leaks(w, 0.45)) for w in words]
     monkeypatch.setattr(decontaminate, "HITS", 50)
     assert [sorted(seeds.leaks(w, 0.45)) for w in words] == got
-    monkeypatch.setattr(decontaminate.Seeds, "_bound", lambda self, known, places, length, owner, begin: 2 * self.sizes[owner])
+    monkeypatch.setattr(decontaminate.Seeds, "_bound", lambda self, known, places, length, owner, begin, least: 2 * self.sizes[owner])
     assert [[i for i, *_ in sorted(seeds.leaks(w, 0.45))] for w in words] == [[i for i, *_ in g] for g in got] and sum(map(len, got)) > 200
 
 

@@ -57,10 +57,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without its repeated passages of 400 bytes."""
-    cut = repeated_text.without_repeats(spark, _table(spark, folder, "documents").select("doc_id", "text"))
+    """What is left of every document without its repeated passages of 400 bytes.
+
+    ``n_in_short_passages`` counts the bytes in repeated passages of 200 bytes or more, of which the shorter ones stay.
+    """
+    cut = repeated_text.without_repeats(spark, _table(spark, folder, "documents").select("doc_id", "text"), shorter=200)
     counts = [F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), F.col("_cut.removed").alias("n_removed"), F.col("_cut.runs").alias("n_spans")]
-    return cut.select("doc_id", *counts, F.sha2("_cut.kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", *counts, F.sha2("_cut.kept", 256).alias("kept_sha256"), F.col("_shorter").alias("n_in_short_passages"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,7 +157,9 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, width: int = 400)
     texts.mapInArrow(_first_digits(width), "key long, start long, passages long, digit long, span long").write.parquet(f"{folder}/suffixes")
     suffixes = spark.read.parquet(f"{folder}/suffixes")
     tied = suffixes.groupBy("digit").agg(F.count("*").alias("n"), F.min("span").alias("least"), F.max("span").alias("most")).filter("n > 1")
-    suffixes.join(tied.select("digit", (F.col("least") != F.col("most")).alias("mixed")), "digit").write.parquet(f"{folder}/tied")
+    # Written first: between two stored tables Spark deals a frequent digit's suffixes out to several tasks.
+    tied.select("digit", (F.col("least") != F.col("most")).alias("mixed")).write.parquet(f"{folder}/digits")
+    suffixes.join(spark.read.parquet(f"{folder}/digits"), "digit").write.parquet(f"{folder}/tied")
     tied = spark.read.parquet(f"{folder}/tied")
     stop = (F.col("start") + F.col("passages") - 1 + width).alias("stop")
     spans = tied.filter("NOT mixed").select("key", "start", stop)
@@ -203,8 +205,15 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], ["kept", "removed", "runs"])
 
 
-def without_repeats(spark: SparkSession, documents: DataFrame, width: int = 400) -> DataFrame:
-    """The documents with a struct ``_cut`` of what is left of the text (see ``cut_spans``)."""
-    spans = repeated_spans(spark, documents, width).withColumnRenamed("key", "_key").withColumnRenamed("spans", "_spans")
+def without_repeats(spark: SparkSession, documents: DataFrame, width: int = 400, shorter: int | None = None) -> DataFrame:
+    """The documents with a struct ``_cut`` of what is left of the text (see ``cut_spans``).
+
+    With ``shorter``, the column ``_shorter`` also counts the bytes in passages of so many bytes that repeat. They are not cut.
+    """
     keyed = documents.withColumn("_key", row_key(documents))
-    return keyed.join(spans, "_key", "left").withColumn("_cut", cut_spans("text", "_spans")).drop("_key", "_spans")
+    for name, size in (("_spans", width), ("_more", shorter)):
+        if size:
+            keyed = keyed.join(repeated_spans(spark, documents, size).select(F.col("key").alias("_key"), F.col("spans").alias(name)), "_key", "left")
+    if shorter:
+        keyed = keyed.withColumn("_shorter", cut_spans("text", "_more")["removed"]).drop("_more")
+    return keyed.withColumn("_cut", cut_spans("text", "_spans")).drop("_key", "_spans")

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vantage.llm.hashing import PIECE, SPACE, Substrings
+from vantage.llm.hashing import PIECE, SPACE, Substrings, release_memory
 from vantage.llm.samples import labelled_texts
 
 SIZES = (3, 4, 5, 6)
@@ -179,6 +179,8 @@ def toxicity(text: Column, model: SubwordModel) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return model.scores(texts)
+        found = model.scores(texts)
+        release_memory()
+        return found
 
     return score(text)
