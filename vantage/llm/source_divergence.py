@@ -52,11 +52,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
     def counted() -> pa.RecordBatch:
-        rows = [(*group, None, 0, 0) for group in found]
-        rows += [(*group, term.decode("utf-8", "replace"), times, documents[term]) for group, (terms, documents) in found.items() for term, times in terms.items()]
+        columns = []
+        for group, (terms, documents) in found.items():
+            names = [pa.array([name] * (len(terms) + 1), pa.string()) for name in group]
+            numbers = [pa.array([0, *x], pa.int64()) for x in (terms.values(), map(documents.__getitem__, terms))]
+            columns.append([*names, pa.array([None, *terms], pa.binary()).cast(pa.string()), *numbers])
         found.clear()
-        names, kinds = ["lang", "source", "term", "times", "documents"], [pa.string()] * 3 + [pa.int64()] * 2
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*columns, strict=True)], ["lang", "source", "term", "times", "documents"])
 
     held = 0
     for batch in batches:
@@ -113,7 +115,7 @@ def divergence(ours: tuple[np.ndarray, np.ndarray, int], theirs: tuple[np.ndarra
 
 def _compare(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
     """The divergence of one pair of sources over one block of terms."""
-    sides = [(np.array(s["numbers"][0].as_py() or [], np.int64), np.array(s["times"][0].as_py() or [], np.int64), s["total"][0].as_py()) for s in (left, right)]
+    sides = [(*(s[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int64) for name in ("numbers", "times")), s["total"][0].as_py()) for s in (left, right)]
     terms = left["terms"][0].as_py()
     value = divergence(*sides, terms) if terms else 0
     return pa.table({"lang": [key[0].as_py()], "a": [key[1].as_py()], "b": [key[2].as_py()], "value": pa.array([value], pa.int64())})
@@ -131,18 +133,17 @@ def source_divergence(spark: SparkSession, documents: DataFrame, least_documents
     sources = counts.filter("term IS NULL").select("lang", "source")
 
     terms = counts.filter("term IS NOT NULL").groupBy("lang", "term").agg(F.sum("times").alias("lang_times"), F.sum("documents").alias("documents"))
-    terms = terms.filter(F.col("documents") >= least_documents).drop("documents")
-    langs = terms.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_times").alias("lang_total"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("term"), F.col("blocks")).cast("int")
-    number = F.row_number().over(Window.partitionBy("lang", "block").orderBy("term"))
-    terms.join(langs, "lang").withColumn("block", block).withColumn("number", number).write.parquet(f"{folder}/terms")
+    terms.filter(F.col("documents") >= least_documents).drop("documents").write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms")
-    counts.join(terms, ["lang", "term"]).drop("documents").write.parquet(f"{folder}/kept")
+    block = F.pmod(F.xxhash64("term"), F.lit(-(-terms.count() // BLOCK) or 1)).cast("int")
+    number = F.row_number().over(Window.partitionBy("lang", "block").orderBy("term"))
+    terms = terms.withColumn("block", block)
+    counts.join(terms.withColumn("number", number), ["lang", "term"]).drop("documents").write.parquet(f"{folder}/kept")
     kept = spark.read.parquet(f"{folder}/kept")
 
-    totals = sources.join(kept.groupBy("lang", "source").agg(F.sum("times").alias("total")), ["lang", "source"], "left")
-    blocks = terms.groupBy("lang", "block", "kept").agg(F.count("*").alias("terms"))
-    blocks = sources.select("lang").distinct().join(blocks, "lang", "left")
+    langs = terms.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("lang_times").alias("lang_total"))
+    totals = sources.join(kept.groupBy("lang", "source").agg(F.sum("times").alias("total")), ["lang", "source"], "left").join(langs, "lang", "left")
+    blocks = sources.select("lang").distinct().join(terms.groupBy("lang", "block").agg(F.count("*").alias("terms")), "lang", "left")
     arrays = kept.groupBy("lang", "source", "block").agg(F.sort_array(F.collect_list(F.struct("number", "times"))).alias("counts"))
     sides = totals.join(blocks, "lang").join(arrays, ["lang", "source", "block"], "left")
     total = F.coalesce("total", F.lit(0)) + SMOOTHING * F.coalesce("kept", F.lit(0))
