@@ -29,20 +29,14 @@ LEAST_WORDS, MOST_REPEATED = 50, 50
 #: kind of junk, so they abstain on texts that lack it and leave the votes for a text to the one that knows prose.
 RULES = {
     "plain": ("n_plain / n_words", ">= 0.85", "<= 0.7"),
-    "sentences": ("n_sentences / n_words", None, "<= 0.002"),
     "symbols": ("n_symbols / n_words", None, ">= 0.1"),
     "doubled": ("n_doubled / n_words", None, ">= 0.1"),
     "capitals": ("n_capitals / word_chars", None, ">= 0.3"),
     "repeats": ("n_repeat_words / n_words", None, ">= 0.3"),
     "lines": ("n_dup_lines / n_lines", None, ">= 0.3"),
-    "sameness": ("n_distinct / n_words", None, "<= 0.1"),
 }
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.length(F.translate(text, characters, ""))
-
-
 def _pairs(items: Column, names: tuple[str, str] = ("here", "next")) -> Column:
     """Every element with the one after it (null after the last)."""
     return F.arrays_zip(items.alias(names[0]), F.slice(items, F.lit(2), F.greatest(F.size(items), F.lit(1))).alias(names[1]))
@@ -57,7 +51,7 @@ def text_figures(documents: DataFrame) -> DataFrame:
     text, words = F.col("text"), F.col("words")
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("words", F.array_remove(F.split(text, r"[ \t-\r]+"), ""))
-    rows = rows.withColumn("lines", F.filter(F.split(text, "\n"), lambda line: F.translate(line, _WHITE, "") != ""))
+    rows = rows.withColumn("lines", F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_WHITE)) != ""))
     size = F.greatest(F.size(words), F.lit(1))
     later = [F.slice(words, F.lit(k), size).alias(f"w{k}") for k in (2, 3)]
     rows = rows.withColumn("runs", F.sort_array(F.arrays_zip(words.alias("w1"), *later, F.sequence(F.lit(1), size).alias("place"))))
@@ -68,15 +62,13 @@ def text_figures(documents: DataFrame) -> DataFrame:
     covered = F.aggregate(_pairs(F.col("places")), F.lit(0), lambda total, pair: total + F.least(F.coalesce(pair["next"] - pair["here"], F.lit(3)), F.lit(3)))
     figures = {
         "n_words": F.size(words),
-        "word_chars": _without(text, _WHITE),
-        "n_symbols": F.length(text) - _without(text, SYMBOLS),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": covered,
         "n_lines": F.size("lines"),
-        "n_distinct": F.size(F.array_distinct(words)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_plain": F.regexp_count(text, F.lit(r"\p{L}[.,;:?!]?(?![^ \t-\r])")),
-        "n_sentences": F.regexp_count(text, F.lit(r"\p{L}[.?!](?![^ \t-\r])")),
         "n_doubled": F.regexp_count(text, F.lit(r"([!-/:-@\[-`{-~])\1+")),
     }
     return rows.select("doc_id", *[figure.cast("long").alias(name) for name, figure in figures.items()])
