@@ -1,10 +1,15 @@
-"""Versions of a table compared as multisets, by rows or by a fingerprint."""
+"""Versions of a table compared as multisets, by rows or by a fingerprint, and results kept up with them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def row_differences(new: DataFrame, old: DataFrame) -> DataFrame:
     """``change, copies`` and the columns of every distinct row that the versions hold in different numbers.
@@ -25,8 +30,32 @@ def fingerprint(rows: DataFrame) -> DataFrame:
     Each row is hashed twice and the hashes are summed, so copies count, and the fingerprints
     of a table's parts add up to its own: after an append only the new part is read.
     """
-    cells = [F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})]
+    exact = {"ignoreNullFields": "false", "timestampFormat": f"{MICROSECONDS}XXX", "timestampNTZFormat": MICROSECONDS}
+    cells = [F.to_json(F.struct(*rows.columns), exact)]
     hashes = [F.xxhash64(*cells).cast("decimal(38,0)"), F.xxhash64(F.lit(1), *cells).cast("decimal(38,0)")]
     return rows.select(*[h.alias(n) for h, n in zip(hashes, ("low", "high"), strict=True)]).agg(
         F.count("*").alias("rows"), *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(38,0)").alias(n) for n in ("low", "high")]
     )
+
+
+def fingerprints(found: dict[str, DataFrame]) -> DataFrame:
+    """The fingerprint of each table, with its name as ``table``."""
+    return reduce(DataFrame.unionByName, [fingerprint(rows).withColumn("table", F.lit(name)) for name, rows in found.items()])
+
+
+def changed_tables(now: DataFrame, before: DataFrame) -> DataFrame:
+    """``table`` of every fingerprint in ``now`` that ``before`` lacks; a table that is new and empty did not change."""
+    new = now.join(before, ["table", "rows", "low", "high"], "left_anti")
+    return new.join(before.select("table", F.lit(True).alias("seen")), "table", "left").filter("seen OR rows > 0").select("table")
+
+
+def refresh_groups(stored: DataFrame, changes: DataFrame, source: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A grouped result brought up to date: only groups that ``changes`` touches are computed again.
+
+    ``summarise`` computes the result of some of the ``source`` rows, one row per ``key``.
+    ``refreshed`` tells the new groups from those kept as stored. Touched groups without rows
+    go, and rows without a key belong to no group.
+    """
+    touched = changes.filter(F.col(key).isNotNull()).select(key).distinct()
+    fresh = summarise(source.join(touched, key, "left_semi")).withColumn("refreshed", F.lit(True))
+    return stored.join(touched, key, "left_anti").withColumn("refreshed", F.lit(False)).unionByName(fresh)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from vantage import session
 from vantage.functions.sessions import COLUMNS, Sessions
-from vantage.operators import export, graph, intervals, items, ledger, schedule, store, tables
+from vantage.operators import definitions, export, graph, intervals, items, ledger, queries, schedule, store, tables, versions
 from vantage.plans import jobs, saved
-from vantage.sources.tables import read_table, register_tables
+from vantage.sources import definitions as defsrc
+from vantage.sources.tables import WAREHOUSE_TABLES, read_table, register_tables
 
 
 def rebuild_insights(lines: DataFrame, events: DataFrame, target: str, out: str) -> None:
@@ -92,3 +93,54 @@ def event_sessions(spark: SparkSession, d: str, pause: int = 6 * 3600) -> DataFr
     target = f"{session.new_run_dir(spark, 'event_sessions')}/results/event_sessions"
     tables.materialize_sql(spark, saved.saved_sql("event_sessions", pause=pause), saved.EVENT_SESSIONS_DDL, target)
     return tables.scan_table(spark, target, view="event_sessions")
+
+
+def check_definitions(spark: SparkSession, d: str) -> DataFrame:
+    """Whether each active definition's SELECT resolves and returns as many columns as it declares, before a cycle runs any."""
+    active = definitions.active_bundles(jobs.load_bundles(spark, d))
+    sources = {name: read_table(spark, d, name).schema for name in WAREHOUSE_TABLES}
+    return queries.check(active, definitions.ddl_columns(active), sources)
+
+
+def dependency_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Results that a SELECT reads without declaring them, and so maybe too early, and those it awaits in vain."""
+    reads = queries.tables_read(definitions.active_bundles(jobs.load_bundles(spark, d)))
+    return queries.upstream_differences(reads, jobs.definition_edges(spark, d))
+
+
+def remember_tables(found: dict[str, DataFrame], state: str) -> None:
+    """Keep the fingerprint of each source table for the next pass."""
+    tables.replace_table(versions.fingerprints(found), f"{state}/seen")
+
+
+def source_changes(files: DataFrame, found: dict[str, DataFrame], state: str) -> DataFrame:
+    """``name, changed_tables`` of each active definition that reads a source table which changed since the last pass.
+
+    It may read the table itself or through other definitions. The result is stored before the new
+    fingerprints are, so a pass that fails finds the same changes again.
+    """
+    spark = files.sparkSession
+    now = spark.read.orc(tables.write_version(versions.fingerprints(found), f"{state}/now"))
+    changed = versions.changed_tables(now, tables.read_table(spark, f"{state}/seen"))
+    reads = queries.tables_read(definitions.active_bundles(defsrc.definition_bundles(files)))
+    pairs = graph.readers(reads.select("name", F.explode("tables").alias("table")), changed)
+    result = pairs.groupBy("name").agg(F.sort_array(F.collect_set("table")).alias("changed_tables"))
+    stored = tables.write_version(result, f"{state}/to_refresh")
+    tables.replace_table(now, f"{state}/seen")
+    return spark.read.orc(stored)
+
+
+def customer_orders(orders: DataFrame) -> DataFrame:
+    """Number of orders, spend and latest order of each customer; an order without a price adds nothing to the spend."""
+    price = F.coalesce(F.col("o_totalprice").cast("decimal(18,2)"), F.lit(0))
+    return orders.filter("o_custkey IS NOT NULL").groupBy("o_custkey").agg(
+        F.count("*").alias("orders"), F.sum(price).cast("decimal(18,2)").alias("spend"), F.max("o_orderdate").alias("last_order")
+    )
+
+
+def refresh_customer_orders(before: DataFrame, now: DataFrame, target: str) -> DataFrame:
+    """Bring the stored ``customer_orders`` of ``before`` up to ``now``, computing only customers whose orders changed."""
+    spark = now.sparkSession
+    changes = versions.row_differences(now, before)
+    refreshed = versions.refresh_groups(tables.read_table(spark, target), changes, now, "o_custkey", customer_orders)
+    return spark.read.orc(tables.replace_table(refreshed, target))
