@@ -28,7 +28,7 @@ from vantage.llm.hashing import PerProcess, Substrings, ranges, release_memory
 
 #: Bytes that remembered pieces may take, and bytes of text encoded at a time.
 REMEMBERED = 64 << 20
-BLOCK = 2 << 20
+BLOCK = 1 << 19
 _WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _LETTER, _NUMBER, _SPACE, _OTHER = range(4)
 
