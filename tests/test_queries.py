@@ -55,6 +55,17 @@ def test_queries_resolve_without_running(spark):
     assert status == {"plain": "ok", "odd-name": "ok", "reads_result": "column_count", "nested": "column_count", "command": "unresolved"}
 
 
+def test_results_read_need_no_views(spark, monkeypatch):
+    made, frame = [], type(spark.range(0))
+    create = frame.createOrReplaceTempView
+    monkeypatch.setattr(frame, "createOrReplaceTempView", lambda self, name: (made.append(name), create(self, name))[1])
+    texts = [(f"d{i}", f"SELECT v{i - 1} FROM D{i - 1};" if i else "SELECT n_name FROM nation") for i in range(30)]
+    columns = spark.createDataFrame([(f"d{i}", 1, f"v{i}", "int") for i in range(30)], "name string, position int, column_name string, column_type string")
+    found = queries.check(spark.createDataFrame(texts, "name string, query string"), columns, SOURCES).collect()
+    assert {(r.status, r.selected_columns) for r in found} == {("ok", 1)} and len(found) == 30
+    assert set(made) == {"`nation`", "`orders`"}
+
+
 def test_upstream_differences(spark):
     reads = [("a", ["orders", "b_result"]), ("B_Result", ["c", "b_result"]), ("c", None), ("d", [])]
     edges = [("a", "b_RESULT"), ("a", "gone"), ("c", "a"), ("d", "d")]
