@@ -47,6 +47,16 @@ def test_tables_read(spark):
     assert found == {name: read for name, _, read, _ in CASES}
 
 
+def test_closed_queries_parse_at_once(spark, monkeypatch):
+    client = type(spark._jvm._gateway_client)
+    calls, send = [], client.send_command
+    texts = spark.createDataFrame([(f"d{i}", f"SELECT o_n FROM orders JOIN nation ON o_n = {i};\n-- a note") for i in range(200)], "name string, query string")
+    monkeypatch.setattr(client, "send_command", lambda self, *args, **named: (calls.append(1), send(self, *args, **named))[1])
+    found = queries.tables_read(texts)
+    assert len(calls) < 200 * 20
+    assert {tuple(r.tables) for r in found.collect()} == {("nation", "orders")}
+
+
 def test_queries_resolve_without_running(spark):
     columns = spark.createDataFrame(COLUMNS, "name string, position int, column_name string, column_type string")
     found = {r.name: r for r in queries.check(cases(spark), columns, SOURCES).collect()}
