@@ -13,7 +13,7 @@ from tests.conftest import data_dirs
 from tests.test_export import _python_load
 from vantage import session
 from vantage.functions.json_values import exact_fields, fits_type, json_text, plain_number
-from vantage.operators import graph, intervals, items, schedule, store, versions
+from vantage.operators import graph, intervals, items, schedule, store, tables, versions
 from vantage.plans import cycle, jobs, upkeep
 
 ITEMS = "insight_name string, item_key string, source string, input_file string, line_no bigint, item string"
@@ -263,6 +263,24 @@ def test_a_chain_is_built_in_one_cycle(spark):
     assert {r.path.split("/")[-2] for r in spark.read.orc(f"{out}/markers/*").collect()} == {"chain_a", "chain_b", "chain_c"}
 
 
+def test_definitions_do_not_broadcast_larger_tables(spark, monkeypatch):
+    out = session.new_run_dir(spark, "test_broadcast")
+    for name, rows in (("few", 10), ("many", 300_000), ("most", 3_000_000)):
+        spark.read.orc(tables.write_version(spark.range(rows).selectExpr("xxhash64(id) AS id"), f"{out}/{name}")).createOrReplaceTempView(f"{name}_rows")
+    plans, run, limit = {}, tables.materialize_sql, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def planned(spark, text, ddl, target):
+        plans[target.split("/")[-1]] = spark.sql(text)._jdf.queryExecution().executedPlan().toString()
+        return run(spark, text, ddl, target)
+
+    monkeypatch.setattr(tables, "materialize_sql", planned)
+    rows = [(f"joins_{name}", f"SELECT count(*) FROM most_rows JOIN {name}_rows USING (id)", "n bigint", "s3", None, [], 0) for name in ("few", "many")]
+    report = cycle.run_definitions(spark, spark.createDataFrame(rows, f"{cycle.DEFINITION_SCHEMA}, level int"), out)
+    assert {r["status"] for r in report} == {"materialized"}
+    assert {name: "BroadcastHashJoin" in plan for name, plan in plans.items()} == {"joins_few": True, "joins_many": False}
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
 # --------------------------------------------------------------- versions --
 
 def test_row_differences_count_copies(spark):
