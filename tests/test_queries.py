@@ -33,6 +33,9 @@ CASES = [
     ("no_such_column", "select nope from orders", ["orders"], None),
     ("no_such_field", "select o_st.y from orders", ["orders"], None),
     ("no_such_table", "select 1 from nowhere", ["nowhere"], None),
+    ("quoted_semicolon", "select o_n as `a; -- b` from orders where '; -- ' = '; -- c'", ["orders"], 1),
+    ("cut_before_comment", "select o_n; -- a\n from orders", None, None),
+    ("result_name_reused", "select * from plain, (with plain as (select n_name, 1 as b from nation) select * from plain) x", ["nation", "plain"], 3),
     ("types_do_not_fit", "select o_n + o_list from orders", ["orders"], 1),
 ]
 COLUMNS = [("plain", 1, "o_n", "int"), ("odd-name", 1, "a", "varchar(10)"), ("odd-name", 2, "b", "not a type"), ("reads_result", 1, "a", "int")]
