@@ -28,6 +28,9 @@ CASES = [
     ("same_name_inside", "with nation as (select * from nation) select * from nation", ["nation"], 1),
     ("unused_part", "with a as (select 1 from nation) select 2", ["nation"], 1),
     ("nested", "select (select max(n_name) from nation) m from range(3) where exists (select 1 from plain)", ["nation", "plain"], 1),
+    ("only_inside", "select (select max(n_name) from nation)", ["nation"], 1),
+    ("from_first", "select o_n from orders where exists (from nation)", ["nation", "orders"], 1),
+    ("table_inside", "select o_n from orders where n_name in (table nation)", ["nation", "orders"], None),
     ("reads_result", "select A, b from `odd-name`", ["odd-name"], 2),
     ("odd-name", "select o_n, o_n from orders", ["orders"], 2),
     ("no_such_column", "select nope from orders", ["orders"], None),
@@ -60,6 +63,16 @@ def test_closed_queries_parse_at_once(spark, monkeypatch):
     assert {tuple(r.tables) for r in found.collect()} == {("nation", "orders")}
 
 
+def test_queries_with_one_from_take_few_calls(spark, monkeypatch):
+    client = type(spark._jvm._gateway_client)
+    calls, send = [], client.send_command
+    texts = spark.createDataFrame([(f"d{i}", f"SELECT o_n FROM orders JOIN nation ON o_n = {i}") for i in range(200)], "name string, query string")
+    monkeypatch.setattr(client, "send_command", lambda self, *args, **named: (calls.append(1), send(self, *args, **named))[1])
+    found = queries.tables_read(texts)
+    assert len(calls) < 200 * 7
+    assert {tuple(r.tables) for r in found.collect()} == {("nation", "orders")}
+
+
 def test_queries_resolve_without_running(spark):
     columns = spark.createDataFrame(COLUMNS, "name string, position int, column_name string, column_type string")
     found = {r.name: r for r in queries.check(cases(spark), columns, SOURCES).collect()}

@@ -21,6 +21,7 @@ from pyspark.sql.types import NullType, StructType
 THREADS, BATCH = 8, 2000
 
 _PLAIN_RELATION = re.compile(r"'UnresolvedRelation \[(\w+(?:, \w+)*)\], \[\], false")
+_READS = re.compile(r"\b(?:from|table|with)\b", re.IGNORECASE)
 
 
 def _judged(spark: SparkSession, texts: DataFrame, judge: Callable[[Row], tuple]) -> Iterator[tuple]:
@@ -64,23 +65,33 @@ def single_select(spark: SparkSession, text: str) -> str | None:
     return found and found[0]
 
 
+def _printed_names(leaves: JavaObject) -> list[list[str]] | None:
+    """The names of all ``leaves``, read from their printed form in one call; None if there are other leaves than plain tables."""
+    found = [_PLAIN_RELATION.fullmatch(line.strip()) for line in leaves.mkString("\n").splitlines() if line.strip()]
+    return [name[1].split(", ") for name in found] if found and all(found) else None
+
+
 def _relations(substitute: Callable[[JavaObject], JavaObject], query: str, parsed: JavaObject) -> list[str]:
     """Lower-cased names without a database that ``parsed``, the plan of ``query``, reads at any depth, sorted."""
     def items(found: JavaObject) -> list[JavaObject]:
         return [found.apply(i) for i in range(found.size())]
 
+    def own(names: list[list[str]]) -> list[str]:
+        return sorted({parts[0].lower() for parts in names if len(parts) == 1})
+
+    unquoted = "`" not in query and '"' not in query
+    # A table is read only after FROM or TABLE. With a single FROM, all tables stand in one place: if the
+    # outermost plan has any, no subquery reads another.
+    if unquoted and [word.lower() for word in _READS.findall(query)] == ["from"] and (names := _printed_names(parsed.collectLeaves())):
+        return own(names)
     plan = substitute(parsed)
     below = plan.subqueriesAll()
     names = []
     for part in [plan] if below.isEmpty() else [plan, *items(below)]:
         leaves = part.collectLeaves()
-        # Where no name is quoted, the printed leaves tell the names in one call.
-        printed = [] if "`" in query or '"' in query else [_PLAIN_RELATION.fullmatch(line.strip()) for line in leaves.mkString("\n").splitlines() if line.strip()]
-        if printed and all(printed):
-            names += [found[1].split(", ") for found in printed]
-        else:
-            names += [items(leaf.multipartIdentifier()) for leaf in items(leaves) if leaf.nodeName() == "UnresolvedRelation"]
-    return sorted({parts[0].lower() for parts in names if len(parts) == 1})
+        printed = _printed_names(leaves) if unquoted else None
+        names += printed or [items(leaf.multipartIdentifier()) for leaf in items(leaves) if leaf.nodeName() == "UnresolvedRelation"]
+    return own(names)
 
 
 def table_names(spark: SparkSession, query: str) -> list[str]:
