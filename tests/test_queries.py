@@ -125,6 +125,24 @@ def test_changed_tables(spark):
     assert sorted(r.table for r in versions.changed_tables(*seen).collect()) == ["copies", "emptied", "micros", "new"]
 
 
+def test_fingerprints_tell_nulls_apart_and_ignore_storage(spark):
+    def differ(left, right, schema, other=None):
+        sides = [versions.fingerprint(spark.createDataFrame([row], found)).first() for row, found in ((left, schema), (right, other or schema))]
+        return sides[0] != sides[1]
+
+    assert differ((None, "x"), ("x", None), "a string, b string")
+    assert differ((None, True), (True, None), "a boolean, b boolean")
+    assert differ(([None, 1],), ([1, None],), "a array<int>")
+    assert differ(({"x": None, "y": 1},), ({"x": 1, "y": None},), "a struct<x: int, y: int>")
+    assert differ((1,), (1,), "a int", "b int")
+    assert not differ((1, "x"), (1, "x"), "a int, `b.c` string", "a bigint, `b.c` string")
+
+
+def test_fingerprints_hash_plain_columns_without_text(spark):
+    plan = versions.fingerprint(spark.createDataFrame([], "a int, b string, c double, d decimal(9,2), e timestamp_ntz, f date"))._jdf.queryExecution().toString()
+    assert "xxhash64" in plan and "json" not in plan.lower()
+
+
 def test_refreshed_customers_equal_a_full_computation(spark):
     rng = random.Random(5)
     schema = "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz"

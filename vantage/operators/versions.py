@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType, BooleanType, DateType, DecimalType, DoubleType, FloatType, IntegralType, StringType, StructField, TimestampNTZType, TimestampType,
+)
 
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+#: Types that Spark hashes by value, besides integers and decimals.
+PLAIN_TYPES = (BinaryType(), BooleanType(), DateType(), DoubleType(), FloatType(), StringType(), TimestampNTZType(), TimestampType())
+
 
 def row_differences(new: DataFrame, old: DataFrame) -> DataFrame:
     """``change, copies`` and the columns of every distinct row that the versions hold in different numbers.
@@ -24,14 +30,27 @@ def row_differences(new: DataFrame, old: DataFrame) -> DataFrame:
     return sums.select(change.alias("change"), F.abs("_more").alias("copies"), *new.columns)
 
 
+def _hashed(field: StructField) -> list[Column]:
+    """What tells a column's values apart in a row's hash, whatever width its integers are stored in.
+
+    A hash skips nulls at any depth, so whether the value is null comes first, and nested values are hashed as their text.
+    """
+    value = F.col(f"`{field.name.replace('`', '``')}`")
+    if isinstance(field.dataType, IntegralType):
+        return [value.isNull(), value.cast("bigint")]
+    if isinstance(field.dataType, DecimalType) or field.dataType in PLAIN_TYPES:
+        return [value.isNull(), value]
+    exact = {"ignoreNullFields": "false", "timestampFormat": f"{MICROSECONDS}XXX", "timestampNTZFormat": MICROSECONDS}
+    return [F.to_json(F.struct(value), exact)]
+
+
 def fingerprint(rows: DataFrame) -> DataFrame:
     """One row, ``rows, low, high``, that is equal for tables with the same rows in any order.
 
     Each row is hashed twice and the hashes are summed, so copies count, and the fingerprints
     of a table's parts add up to its own: after an append only the new part is read.
     """
-    exact = {"ignoreNullFields": "false", "timestampFormat": f"{MICROSECONDS}XXX", "timestampNTZFormat": MICROSECONDS}
-    cells = [F.to_json(F.struct(*rows.columns), exact)]
+    cells = [F.lit(",".join(rows.columns)), *[cell for field in rows.schema for cell in _hashed(field)]]
     hashes = [F.xxhash64(*cells).cast("decimal(38,0)"), F.xxhash64(F.lit(1), *cells).cast("decimal(38,0)")]
     return rows.select(*[h.alias(n) for h, n in zip(hashes, ("low", "high"), strict=True)]).agg(
         F.count("*").alias("rows"), *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(38,0)").alias(n) for n in ("low", "high")]
