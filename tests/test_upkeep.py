@@ -281,6 +281,17 @@ def test_definitions_do_not_broadcast_larger_tables(spark, monkeypatch):
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
 
 
+def test_exports_of_a_cycle_load_in_one_read(spark, monkeypatch):
+    out, reads, read = session.new_run_dir(spark, "test_exports"), [], cycle.export.read_json_lines
+    monkeypatch.setattr(cycle.export, "read_json_lines", lambda spark, path: (reads.append(path), read(spark, path))[1])
+    tables.write_version(spark.createDataFrame([("old", "k", '{"k": "k"}')], "insight_name string, item_key string, item string"), f"{out}/items")
+    rows = [(f"d{i}", f"SELECT concat('{i}-', id), id FROM range({i})", f"key{i} string,\nn bigint", "dynamo", f"key{i}", [], i % 2) for i in range(5)]
+    report = cycle.run_definitions(spark, spark.createDataFrame(rows, f"{cycle.DEFINITION_SCHEMA}, level int"), out, f"{out}/items")
+    assert {r["status"] for r in report} == {"materialized"} and len(reads) == 1
+    found = {(r.insight_name, r.item_key) for r in tables.read_table(spark, f"{out}/items").collect()}
+    assert found == {("old", "k")} | {(f"d{i}", f"{i}-{n}") for i in range(5) for n in range(i)}
+
+
 # --------------------------------------------------------------- versions --
 
 def test_row_differences_count_copies(spark):
